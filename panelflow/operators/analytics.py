@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelflow.functions.order import version_order
 from panelflow.schemas import GOLD_GROWTH_COLUMNS, SERIES
 
 
@@ -47,18 +48,24 @@ def yearly_ranking(silver: DataFrame) -> DataFrame:
     return rank_within(totals(silver, keys), ["year"], "gdp_value", "gdp_rank_in_year")
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order_by: str, value: str, out: str) -> DataFrame:
-    """The ``value`` of the preceding row of each series (rows, not calendar steps)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc_nulls_first())
+def with_previous(df: DataFrame, keys: Sequence[str], order_by: str, value: str, out: str,
+                  tie_break: Sequence[Column] = ()) -> DataFrame:
+    """The ``value`` of the preceding row of each series (rows, not calendar steps).
+
+    ``tie_break`` orders rows that share a period, so the result is reproducible.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc_nulls_first(), *tie_break)
     return df.withColumn(out, F.lag(value).over(w))
 
 
 def yearly_growth(silver: DataFrame) -> DataFrame:
     """Every row with the previous row's value in its series and the percent change.
 
-    Gaps between years are bridged and NULL values are not skipped.
+    Gaps between years are bridged and NULL values are not skipped.  Rows of one year
+    in a series (a key stored twice) are taken oldest version first.
     """
-    prev = with_previous(silver, SERIES, "year", "gdp_value", "prev_year_gdp")
+    ties = (version_order(), F.col("_ingestion_timestamp"))
+    prev = with_previous(silver, SERIES, "year", "gdp_value", "prev_year_gdp", ties)
     return prev.withColumn(
         "yoy_growth_pct", growth_pct(F.col("gdp_value"), F.col("prev_year_gdp"))
     ).select(*GOLD_GROWTH_COLUMNS)

@@ -283,17 +283,20 @@ WITH src AS (
 SILVER_COLUMNS_SQL = ("country_code, country_name, countryiso3code, indicator_code, indicator_name, year, "
                       "gdp_value, _batch_id, _ingestion_timestamp, ingestion_timestamp")
 
-# The version order, newest first; the fetch stamp text settles what the order leaves tied.
-VERSION_ORDER_DESC_SQL = (
-    "try_cast(_ingestion_timestamp AS TIMESTAMPTZ) DESC NULLS LAST, _batch_id DESC NULLS LAST, "
-    "ingestion_timestamp DESC NULLS LAST, gdp_value DESC NULLS LAST, country_name DESC NULLS LAST, "
-    "countryiso3code DESC NULLS LAST, indicator_name DESC NULLS LAST, _ingestion_timestamp DESC NULLS LAST"
-)
-VERSION_ORDER_ASC_SQL = (
-    "try_cast(_ingestion_timestamp AS TIMESTAMPTZ) ASC NULLS FIRST, _batch_id ASC NULLS FIRST, "
-    "ingestion_timestamp ASC NULLS FIRST, gdp_value ASC NULLS FIRST, country_name ASC NULLS FIRST, "
-    "countryiso3code ASC NULLS FIRST, indicator_name ASC NULLS FIRST, _ingestion_timestamp ASC NULLS FIRST"
-)
+
+def version_order_sql(alias: str = "", newest_first: bool = True) -> str:
+    """The version order as an SQL ORDER BY list; the fetch stamp text settles what the
+    order leaves tied."""
+    p = f"{alias}." if alias else ""
+    d = "DESC NULLS LAST" if newest_first else "ASC NULLS FIRST"
+    cols = [f"try_cast({p}_ingestion_timestamp AS TIMESTAMPTZ)", f"{p}_batch_id", f"{p}ingestion_timestamp",
+            f"{p}gdp_value", f"{p}country_name", f"{p}countryiso3code", f"{p}indicator_name",
+            f"{p}_ingestion_timestamp"]
+    return ", ".join(f"{c} {d}" for c in cols)
+
+
+VERSION_ORDER_DESC_SQL = version_order_sql()
+VERSION_ORDER_ASC_SQL = version_order_sql(newest_first=False)
 
 QUALITY_FLAGS_SQL = FLAGGED_BRONZE_SQL + f"SELECT {SILVER_COLUMNS_SQL}, dq_flag FROM flagged"
 

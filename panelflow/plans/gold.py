@@ -15,8 +15,9 @@ from panelflow.operators.analytics import (
     yearly_ranking,
     zscore_outliers,
 )
-from panelflow.plans.silver import clean_silver, silver_obs
-from panelflow.schemas import GOLD_GROWTH_COLUMNS, GOLD_RANKING_COLUMNS, SERIES
+from panelflow.plans.bronze import VERSION_ORDER_ASC_SQL
+from panelflow.plans.silver import CLEAN_SILVER_SQL, clean_silver, silver_obs
+from panelflow.schemas import GOLD_RANKING_COLUMNS, SERIES
 from panelflow.session import run_dir
 from panelflow.sinks.tables import replace_table
 from panelflow.sources.tables import read_table
@@ -152,3 +153,121 @@ def approx_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
     return agg.select("indicator_code", "year", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+
+
+# Reference SQL (DuckDB) for the gold reports.
+
+GDP_BY_COUNTRY_YEAR_SQL = """
+SELECT country_code, country_name, countryiso3code, year, gdp_value,
+       CAST(rank() OVER (PARTITION BY year ORDER BY gdp_value DESC NULLS LAST) AS INTEGER) AS gdp_rank_in_year
+FROM (
+  SELECT country_code, country_name, countryiso3code, year, sum(gdp_value) AS gdp_value
+  FROM silver_obs GROUP BY country_code, country_name, countryiso3code, year
+)
+"""
+
+GDP_YOY_GROWTH_SQL = f"""
+SELECT country_code, country_name, countryiso3code, indicator_code, indicator_name, year, gdp_value,
+       prev_year_gdp,
+       CASE WHEN prev_year_gdp IS NOT NULL AND prev_year_gdp <> 0 AND gdp_value IS NOT NULL
+            THEN (gdp_value - prev_year_gdp) / prev_year_gdp * 100 END AS yoy_growth_pct
+FROM (
+  SELECT *, lag(gdp_value) OVER (PARTITION BY country_code, indicator_code
+                                 ORDER BY year ASC NULLS FIRST, {VERSION_ORDER_ASC_SQL}) AS prev_year_gdp
+  FROM silver_obs
+)
+"""
+
+RANKING_PER_INDICATOR_SQL = f"""
+SELECT indicator_code, country_code, country_name, year, gdp_value,
+       CAST(rank() OVER (PARTITION BY indicator_code, year ORDER BY gdp_value DESC NULLS LAST) AS INTEGER)
+         AS rank_in_year
+FROM ({CLEAN_SILVER_SQL})
+"""
+
+CONSECUTIVE_GROWTH_SQL = f"""
+WITH c AS ({CLEAN_SILVER_SQL})
+SELECT c.country_code, c.indicator_code, c.year, c.gdp_value, p.gdp_value AS prev_value,
+       CASE WHEN p.gdp_value IS NOT NULL AND p.gdp_value <> 0 AND c.gdp_value IS NOT NULL
+            THEN (c.gdp_value - p.gdp_value) / p.gdp_value * 100 END AS growth_pct
+FROM c LEFT JOIN c p
+  ON p.country_code = c.country_code AND p.indicator_code = c.indicator_code AND p.year = c.year - 1
+"""
+
+CONSECUTIVE_YEAR_GROWTH_SQL = CONSECUTIVE_GROWTH_SQL
+
+GROWTH_RANK_WITHIN_YEAR_SQL = f"""
+SELECT indicator_code, year, country_code, growth_pct,
+       CAST(rank() OVER (PARTITION BY indicator_code, year ORDER BY growth_pct DESC) AS INTEGER) AS growth_rank
+FROM ({CONSECUTIVE_GROWTH_SQL}) WHERE growth_pct IS NOT NULL
+"""
+
+TOP_COUNTRIES_PER_YEAR_SQL = f"SELECT * FROM ({GDP_BY_COUNTRY_YEAR_SQL}) WHERE gdp_rank_in_year <= 10"
+
+RANKING_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY year ASC NULLS FIRST, gdp_rank_in_year ASC NULLS FIRST,
+            country_code ASC NULLS FIRST, country_name ASC NULLS FIRST, countryiso3code ASC NULLS FIRST)
+            AS INTEGER) AS position,
+       country_code, country_name, countryiso3code, year, gdp_value, gdp_rank_in_year
+FROM ({GDP_BY_COUNTRY_YEAR_SQL})
+QUALIFY position <= 20
+"""
+
+VALUE_SHARE_OF_YEAR_SQL = f"""
+SELECT indicator_code, year, country_code, gdp_value, year_total,
+       CASE WHEN gdp_value IS NOT NULL AND year_total IS NOT NULL AND year_total <> 0
+            THEN gdp_value / year_total * 100 END AS share_pct
+FROM (SELECT *, sum(gdp_value) OVER (PARTITION BY indicator_code, year) AS year_total FROM ({CLEAN_SILVER_SQL}))
+"""
+
+SERIES_COVERAGE_GAPS_SQL = f"""
+SELECT country_code, indicator_code, first_year, last_year, years_present,
+       coalesce(list_sort(list_filter(range(first_year, last_year + 1), lambda y: NOT list_contains(years, y))),
+                []) AS missing_years
+FROM (
+  SELECT country_code, indicator_code, min(year) AS first_year, max(year) AS last_year,
+         CAST(count(DISTINCT year) AS INTEGER) AS years_present, list(year) AS years
+  FROM ({CLEAN_SILVER_SQL}) WHERE gdp_value IS NOT NULL GROUP BY country_code, indicator_code
+)
+"""
+
+SERIES_SUMMARY_SQL = f"""
+SELECT country_code, indicator_code, count(*) AS row_count, count(gdp_value) AS value_count,
+       min(year) AS min_year, max(year) AS max_year, min(gdp_value) AS min_value, max(gdp_value) AS max_value,
+       max(year) FILTER (WHERE gdp_value IS NOT NULL) AS latest_year,
+       arg_max(gdp_value, year) FILTER (WHERE gdp_value IS NOT NULL) AS latest_value
+FROM ({CLEAN_SILVER_SQL}) GROUP BY country_code, indicator_code
+"""
+
+ROLLING_THREE_YEAR_MEAN_SQL = f"""
+WITH c AS ({CLEAN_SILVER_SQL})
+SELECT c.country_code, c.indicator_code, c.year, c.gdp_value,
+       CAST(count(p.gdp_value) AS INTEGER) AS values_used, avg(p.gdp_value) AS mean_3y
+FROM c LEFT JOIN c p
+  ON p.country_code = c.country_code AND p.indicator_code = c.indicator_code
+ AND p.year BETWEEN c.year - 2 AND c.year
+GROUP BY c.country_code, c.indicator_code, c.year, c.gdp_value
+"""
+
+GROWTH_OUTLIERS_SQL = f"""
+SELECT indicator_code, year, country_code, growth_pct, group_mean, z_score FROM (
+  SELECT *, (growth_pct - group_mean) / sd AS z_score FROM (
+    SELECT *, count(*) OVER g AS n, avg(growth_pct) OVER g AS group_mean, stddev_pop(growth_pct) OVER g AS sd
+    FROM ({CONSECUTIVE_GROWTH_SQL}) WHERE growth_pct IS NOT NULL
+    WINDOW g AS (PARTITION BY indicator_code, year)
+  ) WHERE n >= 5 AND sd > 0
+) WHERE abs(z_score) > 3
+"""
+
+SERIES_TREND_FIT_SQL = f"""
+SELECT country_code, indicator_code, n, slope, intercept, r2, last_year,
+       intercept + slope * (last_year + 1) AS forecast_next
+FROM (
+  SELECT country_code, indicator_code, count(*) AS n,
+         regr_slope(gdp_value, CAST(year AS DOUBLE)) AS slope,
+         regr_intercept(gdp_value, CAST(year AS DOUBLE)) AS intercept,
+         CASE WHEN var_pop(gdp_value) > 0 THEN regr_r2(gdp_value, CAST(year AS DOUBLE)) END AS r2,
+         max(year) AS last_year
+  FROM ({CLEAN_SILVER_SQL}) WHERE gdp_value IS NOT NULL GROUP BY country_code, indicator_code
+) WHERE n >= 3
+"""

@@ -14,7 +14,14 @@ from panelflow.functions.order import version_order
 from panelflow.functions.parse import iso_instant
 from panelflow.operators.clean import clean_rows
 from panelflow.operators.versions import first_per_group, latest_per_key
-from panelflow.plans.silver import reclean, silver_obs
+from panelflow.plans.bronze import (
+    FLAGGED_BRONZE_SQL,
+    SILVER_COLUMNS_SQL,
+    VERSION_ORDER_ASC_SQL,
+    VERSION_ORDER_DESC_SQL,
+    version_order_sql,
+)
+from panelflow.plans.silver import CLEAN_SILVER_SQL, NEWEST_BRONZE_VERSIONS_SQL, reclean, silver_obs
 from panelflow.schemas import KEY, SILVER_COLUMNS
 from panelflow.sources.tables import read_input
 
@@ -188,3 +195,140 @@ def bronze_silver_reconcile(spark: SparkSession, folder: str) -> DataFrame:
         .filter(F.col("status").isNotNull())
 
 
+
+
+# Reference SQL (DuckDB) for the history reports.
+
+LATEST_PER_KEY_SQL = NEWEST_BRONZE_VERSIONS_SQL + "SELECT * FROM newest"
+
+AS_OF_SNAPSHOT_SQL = FLAGGED_BRONZE_SQL + f"""
+SELECT {SILVER_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year
+                               ORDER BY {VERSION_ORDER_DESC_SQL}) AS rn
+  FROM clean WHERE ingestion_timestamp <= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+) WHERE rn = 1
+"""
+
+# One row per (key, fetch): its first row by the version order, with its load time.
+FETCH_VERSIONS_SQL = FLAGGED_BRONZE_SQL + f"""
+, versions AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year, _batch_id
+                                 ORDER BY {VERSION_ORDER_DESC_SQL}) AS rn,
+           min(ingestion_timestamp) OVER (PARTITION BY country_code, indicator_code, year, _batch_id) AS loaded_at
+    FROM clean
+  ) WHERE rn = 1
+), ordered AS (
+  SELECT *, lag(gdp_value) OVER k AS prev_value, row_number() OVER k AS n
+  FROM versions WINDOW k AS (PARTITION BY country_code, indicator_code, year ORDER BY {VERSION_ORDER_ASC_SQL})
+)
+"""
+
+REVISION_HISTORY_SQL = FETCH_VERSIONS_SQL + f"""
+SELECT country_code, indicator_code, year,
+       CAST(row_number() OVER (PARTITION BY country_code, indicator_code, year ORDER BY n) AS INTEGER)
+         AS revision_no,
+       _batch_id, _ingestion_timestamp, CASE WHEN n > 1 THEN prev_value END AS old_value, gdp_value AS new_value,
+       CASE WHEN n = 1 THEN 'initial' WHEN gdp_value IS NULL THEN 'set_null'
+            WHEN prev_value IS NULL THEN 'filled' ELSE 'revised' END AS change
+FROM ordered WHERE n = 1 OR gdp_value IS DISTINCT FROM prev_value
+"""
+
+FETCH_CHANGE_SUMMARY_SQL = FETCH_VERSIONS_SQL + """
+SELECT o._batch_id, f.fetched_at,
+       count(*) FILTER (WHERE n = 1) AS new_keys,
+       count(*) FILTER (WHERE n > 1 AND gdp_value IS DISTINCT FROM prev_value) AS changed_keys,
+       count(*) FILTER (WHERE n > 1 AND gdp_value IS NOT DISTINCT FROM prev_value) AS unchanged_keys
+FROM ordered o
+JOIN (SELECT _batch_id, min(_ingestion_timestamp) AS fetched_at FROM clean GROUP BY _batch_id) f
+  ON f._batch_id IS NOT DISTINCT FROM o._batch_id
+GROUP BY o._batch_id, f.fetched_at
+"""
+
+LATE_ARRIVALS_SQL = FETCH_VERSIONS_SQL + f"""
+, pairs AS (
+  SELECT v.country_code, v.indicator_code, v.year, v._batch_id, v._ingestion_timestamp, v.loaded_at,
+         e._batch_id AS newer_batch_id, e._ingestion_timestamp AS newer_fetched_at,
+         try_cast(e._ingestion_timestamp AS TIMESTAMPTZ) AS e_at, try_cast(v._ingestion_timestamp AS TIMESTAMPTZ) AS v_at,
+         row_number() OVER (PARTITION BY v.country_code, v.indicator_code, v.year, v._batch_id
+                            ORDER BY {version_order_sql("e")}) AS pick
+  FROM versions v JOIN versions e
+    ON e.country_code = v.country_code AND e.indicator_code = v.indicator_code AND e.year = v.year
+   AND e.loaded_at < v.loaded_at
+)
+SELECT country_code, indicator_code, year, _batch_id, _ingestion_timestamp, loaded_at, newer_batch_id,
+       newer_fetched_at
+FROM pairs WHERE pick = 1 AND v_at IS NOT NULL AND e_at > v_at
+"""
+
+CONFLICTING_VERSIONS_SQL = FLAGGED_BRONZE_SQL + f"""
+, groups AS (
+  SELECT country_code, indicator_code, year, _batch_id,
+         coalesce(list_sort(array_agg(DISTINCT gdp_value) FILTER (WHERE gdp_value IS NOT NULL)), []) AS vals,
+         count(*) AS row_count, count(*) > count(gdp_value) AS has_null
+  FROM clean GROUP BY country_code, indicator_code, year, _batch_id
+), kept AS (
+  SELECT country_code, indicator_code, year, _batch_id, gdp_value AS kept_value FROM (
+    SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year, _batch_id
+                                 ORDER BY {VERSION_ORDER_DESC_SQL}) AS rn FROM clean
+  ) WHERE rn = 1
+)
+SELECT g.country_code, g.indicator_code, g.year, g._batch_id,
+       CASE WHEN has_null THEN list_prepend(CAST(NULL AS DOUBLE), vals) ELSE vals END AS "values",
+       row_count, kept_value
+FROM groups g JOIN kept k
+  ON k.country_code = g.country_code AND k.indicator_code = g.indicator_code AND k.year = g.year
+ AND k._batch_id IS NOT DISTINCT FROM g._batch_id
+WHERE len(vals) + CASE WHEN has_null THEN 1 ELSE 0 END > 1
+"""
+
+LOAD_ORDER_MERGE_UNGUARDED_SQL = FLAGGED_BRONZE_SQL + f"""
+SELECT {SILVER_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year
+                               ORDER BY ingestion_timestamp DESC, {VERSION_ORDER_DESC_SQL}) AS rn
+  FROM clean
+) WHERE rn = 1
+"""
+
+# The change feed replayed merge by merge with a recursive query.
+STREAMING_CHANGE_FEED_SQL = FLAGGED_BRONZE_SQL.replace("WITH src AS", "WITH RECURSIVE src AS", 1) + f"""
+, loads AS (
+  SELECT *, try_cast(_ingestion_timestamp AS TIMESTAMPTZ) AS fetch_at,
+         row_number() OVER (PARTITION BY country_code, indicator_code, year ORDER BY ingestion_timestamp) AS k
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year, ingestion_timestamp
+                                 ORDER BY {VERSION_ORDER_DESC_SQL}) AS rn FROM clean
+  ) WHERE rn = 1
+), steps AS (
+  SELECT country_code, indicator_code, year, k, ingestion_timestamp AS loaded_at, 'insert' AS change,
+         CAST(NULL AS DOUBLE) AS old_value, gdp_value AS new_value, _batch_id, TRUE AS emitted,
+         fetch_at AS held_at, gdp_value AS held_value
+  FROM loads WHERE k = 1
+  UNION ALL
+  SELECT l.country_code, l.indicator_code, l.year, l.k, l.ingestion_timestamp,
+         'update', s.held_value, l.gdp_value, l._batch_id,
+         (s.held_at IS NULL OR (l.fetch_at IS NOT NULL AND l.fetch_at >= s.held_at))
+           AND l.gdp_value IS DISTINCT FROM s.held_value,
+         CASE WHEN s.held_at IS NULL OR (l.fetch_at IS NOT NULL AND l.fetch_at >= s.held_at) THEN l.fetch_at ELSE s.held_at END,
+         CASE WHEN s.held_at IS NULL OR (l.fetch_at IS NOT NULL AND l.fetch_at >= s.held_at) THEN l.gdp_value
+              ELSE s.held_value END
+  FROM steps s JOIN loads l
+    ON l.country_code = s.country_code AND l.indicator_code = s.indicator_code AND l.year = s.year
+   AND l.k = s.k + 1
+)
+SELECT country_code, indicator_code, year, loaded_at, change, old_value, new_value, _batch_id
+FROM steps WHERE emitted
+"""
+
+BRONZE_SILVER_RECONCILE_SQL = NEWEST_BRONZE_VERSIONS_SQL + f"""
+, s AS (SELECT * FROM ({CLEAN_SILVER_SQL}))
+SELECT coalesce(b.country_code, s.country_code) AS country_code,
+       coalesce(b.indicator_code, s.indicator_code) AS indicator_code, coalesce(b.year, s.year) AS year,
+       CASE WHEN s.country_code IS NULL THEN 'missing_in_silver' WHEN b.country_code IS NULL THEN 'extra_in_silver'
+            ELSE 'value_differs' END AS status,
+       b.gdp_value AS bronze_value, s.gdp_value AS silver_value
+FROM newest b FULL OUTER JOIN s
+  ON b.country_code = s.country_code AND b.indicator_code = s.indicator_code AND b.year = s.year
+WHERE s.country_code IS NULL OR b.country_code IS NULL
+   OR b.gdp_value IS DISTINCT FROM s.gdp_value OR b._batch_id IS DISTINCT FROM s._batch_id
+"""

@@ -121,3 +121,52 @@ def refresh_growth_incrementally(spark: SparkSession, silver: DataFrame, log_pat
     replace_table(read_table(spark, staged), path)
     append_table(r.log_row(spark, GROWTH_TABLE, mark), log_path)
     return semi(read_table(spark, path))
+
+
+# Reference SQL (DuckDB) for the refresh reports.
+
+SILVER_HIGH_WATER_SQL = "SELECT max(ingestion_timestamp) AS silver_mark FROM silver_obs"
+
+LAST_REFRESHED_PER_TARGET_SQL = """
+SELECT table_name, max(silver_max_last_updated) AS last_mark, max(last_refreshed_at) AS last_refreshed_at,
+       count(*) AS log_rows
+FROM refresh_log GROUP BY table_name
+"""
+
+REFRESH_STATUS_SQL = f"""
+WITH targets AS (
+  SELECT 'gold.gdp_by_country_year' AS table_name UNION SELECT 'gold.gdp_yoy_growth'
+  UNION SELECT table_name FROM refresh_log
+), marks AS ({LAST_REFRESHED_PER_TARGET_SQL})
+SELECT t.table_name, (SELECT max(ingestion_timestamp) FROM silver_obs) AS silver_mark, m.last_mark AS logged_mark,
+       CASE WHEN (SELECT max(ingestion_timestamp) FROM silver_obs) IS NULL THEN FALSE
+            WHEN m.last_mark IS NULL THEN TRUE
+            ELSE (SELECT max(ingestion_timestamp) FROM silver_obs) > m.last_mark END AS needs_refresh
+FROM targets t LEFT JOIN marks m ON m.table_name = t.table_name
+"""
+
+REFRESH_LOG_ANOMALIES_SQL = """
+SELECT table_name, last_refreshed_at, silver_max_last_updated, issues FROM (
+  SELECT l.*, list_filter([
+    CASE WHEN silver_max_last_updated IS NULL THEN 'null_mark' END,
+    CASE WHEN silver_max_last_updated > last_refreshed_at THEN 'mark_after_refresh' END,
+    CASE WHEN EXISTS (SELECT 1 FROM refresh_log o WHERE o.table_name = l.table_name
+                      AND o.last_refreshed_at < l.last_refreshed_at
+                      AND o.silver_max_last_updated > l.silver_max_last_updated) THEN 'mark_went_back' END,
+    CASE WHEN (SELECT count(*) FROM refresh_log o WHERE o.table_name = l.table_name
+               AND o.last_refreshed_at = l.last_refreshed_at
+               AND o.silver_max_last_updated IS NOT DISTINCT FROM l.silver_max_last_updated) > 1
+         THEN 'repeated' END
+  ], lambda x: x IS NOT NULL) AS issues
+  FROM refresh_log l
+) WHERE len(issues) > 0
+"""
+
+SERIES_TOUCHED_SINCE_REFRESH_SQL = """
+WITH mark AS (
+  SELECT max(silver_max_last_updated) AS m FROM refresh_log WHERE table_name = 'gold.gdp_yoy_growth'
+)
+SELECT country_code, indicator_code, count(*) AS new_rows, min(ingestion_timestamp) AS first_new_load
+FROM silver_obs, mark WHERE mark.m IS NULL OR ingestion_timestamp > mark.m
+GROUP BY country_code, indicator_code
+"""

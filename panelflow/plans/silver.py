@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelflow.operators.clean import clean_rows, trim_strings
 from panelflow.operators.merge import Guard, newer_fetch_guard, upsert
 from panelflow.operators.versions import latest_per_key
+from panelflow.plans.bronze import FLAGGED_BRONZE_SQL, SILVER_COLUMNS_SQL, VERSION_ORDER_DESC_SQL
 from panelflow.schemas import KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from panelflow.session import run_dir
 from panelflow.sinks.tables import replace_table
@@ -101,3 +102,95 @@ def upsert_newer_only(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_dir(spark, 'upsert-newer-only')}/silver"
     return merge_into(spark, silver_obs(spark, folder), newest_bronze_versions(spark, folder), out,
                       newer_fetch_guard)
+
+
+# Reference SQL (DuckDB) for the silver jobs and audits.
+
+TRIMMED_SILVER_SQL = """
+SELECT trim(country_code, ' ') AS country_code, trim(country_name, ' ') AS country_name,
+       trim(countryiso3code, ' ') AS countryiso3code, trim(indicator_code, ' ') AS indicator_code,
+       trim(indicator_name, ' ') AS indicator_name, year, gdp_value, trim(_batch_id, ' ') AS _batch_id,
+       trim(_ingestion_timestamp, ' ') AS _ingestion_timestamp, ingestion_timestamp
+FROM silver_obs
+"""
+
+TRIM_STRING_COLUMNS_SQL = TRIMMED_SILVER_SQL
+
+SILVER_RECLEAN_SQL = f"""
+SELECT {SILVER_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year
+                               ORDER BY {VERSION_ORDER_DESC_SQL}) AS rn
+  FROM ({TRIMMED_SILVER_SQL})
+) WHERE rn = 1
+"""
+
+# Re-cleaned silver with every key part present: the input of the gold reports.
+CLEAN_SILVER_SQL = f"""
+SELECT * FROM ({SILVER_RECLEAN_SQL})
+WHERE country_code IS NOT NULL AND indicator_code IS NOT NULL AND year IS NOT NULL
+"""
+
+SILVER_QUALITY_AUDIT_SQL = f"""
+WITH s AS (
+  SELECT *, count(*) OVER (PARTITION BY trim(country_code, ' '), trim(indicator_code, ' '), year) AS held
+  FROM silver_obs
+)
+SELECT {SILVER_COLUMNS_SQL}, issues FROM (
+  SELECT *, list_filter([
+    CASE WHEN country_code <> trim(country_code, ' ') OR country_name <> trim(country_name, ' ')
+           OR countryiso3code <> trim(countryiso3code, ' ') OR indicator_code <> trim(indicator_code, ' ')
+           OR indicator_name <> trim(indicator_name, ' ') OR _batch_id <> trim(_batch_id, ' ')
+           OR _ingestion_timestamp <> trim(_ingestion_timestamp, ' ') THEN 'padded' END,
+    CASE WHEN country_code IS NULL OR indicator_code IS NULL OR year IS NULL
+           OR trim(country_code, ' ') = '' OR trim(indicator_code, ' ') = '' THEN 'null_key' END,
+    CASE WHEN country_code IS NOT NULL AND indicator_code IS NOT NULL AND year IS NOT NULL AND held > 1
+         THEN 'duplicate_key' END
+  ], lambda x: x IS NOT NULL) AS issues
+  FROM s
+) WHERE len(issues) > 0
+"""
+
+NEWEST_BRONZE_VERSIONS_SQL = FLAGGED_BRONZE_SQL + f"""
+, newest AS (
+  SELECT {SILVER_COLUMNS_SQL} FROM (
+    SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year
+                                 ORDER BY {VERSION_ORDER_DESC_SQL}) AS rn
+    FROM clean
+  ) WHERE rn = 1
+)
+"""
+
+_MERGE_SQL = NEWEST_BRONZE_VERSIONS_SQL + """
+, matched AS (
+  SELECT t.*, s.country_code AS s_country_code, s.country_name AS s_country_name,
+         s.countryiso3code AS s_countryiso3code, s.indicator_code AS s_indicator_code,
+         s.indicator_name AS s_indicator_name, s.year AS s_year, s.gdp_value AS s_gdp_value,
+         s._batch_id AS s__batch_id, s._ingestion_timestamp AS s__ingestion_timestamp,
+         s.ingestion_timestamp AS s_ingestion_timestamp,
+         s.country_code IS NOT NULL AND ({guard}) AS take
+  FROM silver_obs t LEFT JOIN newest s
+    ON t.country_code = s.country_code AND t.indicator_code = s.indicator_code AND t.year = s.year
+)
+SELECT CASE WHEN take THEN s_country_code ELSE country_code END AS country_code,
+       CASE WHEN take THEN s_country_name ELSE country_name END AS country_name,
+       CASE WHEN take THEN s_countryiso3code ELSE countryiso3code END AS countryiso3code,
+       CASE WHEN take THEN s_indicator_code ELSE indicator_code END AS indicator_code,
+       CASE WHEN take THEN s_indicator_name ELSE indicator_name END AS indicator_name,
+       CASE WHEN take THEN s_year ELSE year END AS year,
+       CASE WHEN take THEN s_gdp_value ELSE gdp_value END AS gdp_value,
+       CASE WHEN take THEN s__batch_id ELSE _batch_id END AS _batch_id,
+       CASE WHEN take THEN s__ingestion_timestamp ELSE _ingestion_timestamp END AS _ingestion_timestamp,
+       CASE WHEN take THEN s_ingestion_timestamp ELSE ingestion_timestamp END AS ingestion_timestamp
+FROM matched
+UNION ALL
+SELECT * FROM newest s WHERE NOT EXISTS (
+  SELECT 1 FROM silver_obs t
+  WHERE t.country_code = s.country_code AND t.indicator_code = s.indicator_code AND t.year = s.year)
+"""
+
+KEYED_UPSERT_SQL = _MERGE_SQL.replace("{guard}", "TRUE")
+
+UPSERT_NEWER_ONLY_SQL = _MERGE_SQL.replace("{guard}", (
+    "try_cast(t._ingestion_timestamp AS TIMESTAMPTZ) IS NULL OR "
+    "(try_cast(s._ingestion_timestamp AS TIMESTAMPTZ) IS NOT NULL AND "
+    "try_cast(s._ingestion_timestamp AS TIMESTAMPTZ) >= try_cast(t._ingestion_timestamp AS TIMESTAMPTZ))"))
