@@ -4,12 +4,13 @@ from panelflow.functions.parse import (
     finite_double,
     iso_instant,
     json_members,
+    json_object_map,
     strict_double,
     strict_int,
 )
 from panelflow.functions.order import version_order
 
 __all__ = [
-    "finite_double", "iso_instant", "json_members", "strict_double", "strict_int",
+    "finite_double", "iso_instant", "json_members", "json_object_map", "strict_double", "strict_int",
     "version_order",
 ]

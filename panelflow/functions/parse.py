@@ -50,3 +50,19 @@ def json_members(c) -> Column:
     Missing members, JSON nulls and text that is not JSON give NULL members.
     """
     return F.from_json(_col(c), MEMBER_SCHEMA)
+
+
+def json_object_map(c) -> Column:
+    """A JSON object text as ``map<string,string>`` of its top-level fields.
+
+    Strings come unquoted, numbers exactly as written, nested objects and arrays as
+    compact JSON text, and JSON null as NULL.  Text that is not a valid JSON object
+    (malformed, cut off, an array, NaN, duplicate keys) gives NULL.  The text is parsed
+    once, into a VARIANT.
+    """
+    return F.try_variant_get(F.try_parse_json(_col(c)), "$", "map<string,string>")
+
+
+def variant_kind(v: Column) -> Column:
+    """The JSON type of a VARIANT value: ``'STRING'``, ``'BIGINT'``, ``'DECIMAL(p,s)'``, ..."""
+    return F.schema_of_variant(v)
