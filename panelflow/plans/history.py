@@ -146,14 +146,16 @@ def load_versions(clean: DataFrame) -> DataFrame:
     return agg.select(*[F.col(f"_pick.r.{c}").alias(c) for c in SILVER_COLUMNS])
 
 
-def change_feed(loads: DataFrame) -> DataFrame:
+def change_feed(loads: DataFrame, held: str | None = None) -> DataFrame:
     """Inserts and value changes from applying loads in load order with the fetch guard.
 
     Under the guard "replace when the source fetch is not older", the row held after a
     load is the version with the greatest (fetch instant, load time) so far, an unknown
     instant lowest.  A running maximum over the key's loads therefore replays the
     sequence of merges; a load emits a row when its version is the one held afterwards
-    and its value differs from the one held before.
+    and its value differs from the one held before.  Rows flagged by the boolean column
+    ``held`` are the rows a key already holds: they seed the sequence and are never
+    emitted themselves.
     """
     rank = F.struct(F.col("_at").alias("at"), F.col("ingestion_timestamp").alias("loaded"),
                     F.col("gdp_value").alias("value"))
@@ -165,7 +167,10 @@ def change_feed(loads: DataFrame) -> DataFrame:
     won = F.col("_after.loaded") == F.col("ingestion_timestamp")
     insert = F.col("_before").isNull()
     update = ~insert & ~F.col("gdp_value").eqNullSafe(F.col("_before.value"))
-    emitted = seq.filter(won & (insert | update))
+    keep = won & (insert | update)
+    if held is not None:
+        keep = keep & ~F.col(held)
+    emitted = seq.filter(keep)
     return emitted.select(
         *KEY, F.col("ingestion_timestamp").alias("loaded_at"),
         F.when(insert, F.lit("insert")).otherwise(F.lit("update")).alias("change"),
