@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow.session import run_dir
 from panelflow.sources.landing import land_json
 from panelflow.sources.pages import explode_records, fetch_audit, retry_duplicates
 from panelflow.sources.tables import read_input
@@ -58,6 +59,12 @@ def page_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return retry_duplicates(api_pages(spark, folder))
 
 
+def ingest_pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpack every counted page, land its records as JSON Lines, and return the records."""
+    landing = f"{run_dir(spark, 'ingest-pages')}/landing"
+    return ingest_pages(spark, api_pages(spark, folder), landing)
+
+
 # Reference SQL (DuckDB) for the page reports.
 
 _USABLE_PAGES_SQL = """
@@ -125,3 +132,4 @@ SELECT fetch_id, page, count(*) AS responses,
        max(requested_at) AS last_at
 FROM api_pages GROUP BY fetch_id, page HAVING count(*) > 1
 """
+
