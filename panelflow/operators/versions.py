@@ -24,9 +24,13 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Column, columns:
     NULL key parts group together.  Ties on ``order`` are broken by the row itself.
     """
     cols = list(columns) if columns is not None else df.columns
-    packed = F.struct(order.alias("o"), F.struct(*[F.col(c) for c in cols]).alias("r"))
+    rest = [c for c in cols if c not in keys]
+    packed = F.struct(order.alias("o"), F.struct(*[F.col(c) for c in rest]).alias("r"))
     pick = F.max(packed) if newest else F.min(packed)
-    return df.groupBy(*keys).agg(pick.alias("_pick")).select(*[F.col(f"_pick.r.{c}").alias(c) for c in cols])
+    # Keys come from the grouping columns, so the result keeps the aggregate's hash
+    # partitioning and a following join or window on the key needs no new exchange.
+    picked = df.groupBy(*keys).agg(pick.alias("_pick"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_pick.r.{c}").alias(c) for c in cols])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str] = KEY, order: Column | None = None) -> DataFrame:

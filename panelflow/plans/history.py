@@ -33,13 +33,15 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_versions(clean: DataFrame) -> DataFrame:
     """One row per (key, fetch): its first row by the version order, plus its ``version``
     struct, its smallest load time ``loaded_at`` and smallest fetch stamp text."""
-    packed = F.struct(version_order().alias("o"), F.struct(*[F.col(c) for c in SILVER_COLUMNS]).alias("r"))
-    agg = clean.groupBy(*KEY, "_batch_id").agg(
+    group = (*KEY, "_batch_id")
+    rest = [c for c in SILVER_COLUMNS if c not in group]
+    packed = F.struct(version_order().alias("o"), F.struct(*[F.col(c) for c in rest]).alias("r"))
+    agg = clean.groupBy(*group).agg(
         F.max(packed).alias("_pick"),
         F.min("ingestion_timestamp").alias("loaded_at"),
         F.min("_ingestion_timestamp").alias("first_stamp"),
     )
-    return agg.select(*[F.col(f"_pick.r.{c}").alias(c) for c in SILVER_COLUMNS],
+    return agg.select(*[F.col(c) if c in group else F.col(f"_pick.r.{c}").alias(c) for c in SILVER_COLUMNS],
                       F.col("_pick.o").alias("version"), "loaded_at", "first_stamp")
 
 
@@ -140,10 +142,11 @@ def load_order_merge_unguarded(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_versions(clean: DataFrame) -> DataFrame:
     """One row per (key, load): the load's first clean row for the key by version order."""
-    order = version_order()
-    packed = F.struct(order.alias("o"), F.struct(*[F.col(c) for c in SILVER_COLUMNS]).alias("r"))
-    agg = clean.groupBy(*KEY, "ingestion_timestamp").agg(F.max(packed).alias("_pick"))
-    return agg.select(*[F.col(f"_pick.r.{c}").alias(c) for c in SILVER_COLUMNS])
+    group = (*KEY, "ingestion_timestamp")
+    rest = [c for c in SILVER_COLUMNS if c not in group]
+    packed = F.struct(version_order().alias("o"), F.struct(*[F.col(c) for c in rest]).alias("r"))
+    agg = clean.groupBy(*group).agg(F.max(packed).alias("_pick"))
+    return agg.select(*[F.col(c) if c in group else F.col(f"_pick.r.{c}").alias(c) for c in SILVER_COLUMNS])
 
 
 def change_feed(loads: DataFrame, held: str | None = None) -> DataFrame:
