@@ -15,7 +15,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -58,12 +58,15 @@ def unpack(pages: DataFrame) -> DataFrame:
 
 
 def counted_pages(unpacked: DataFrame) -> DataFrame:
-    """One usable response per (fetch, page): the earliest request, then the lowest id."""
-    usable = unpacked.filter("usable")
-    first = F.min(F.struct("requested_at", "response_id")).alias("_first")
-    chosen = usable.groupBy("fetch_id", "page").agg(first).select(
-        "fetch_id", "page", F.col("_first.response_id").alias("response_id"))
-    return usable.join(chosen, ["fetch_id", "page", "response_id"], "left_semi")
+    """One usable response per (fetch, page): the earliest request, then the lowest id.
+
+    Usable rows sort first within their (fetch, page), whose group holds only its
+    retries; filtering after the window keeps the body parsed once, as the filter cannot
+    be pushed below it.
+    """
+    w = Window.partitionBy("fetch_id", "page").orderBy(F.col("usable").desc(), "requested_at", "response_id")
+    ranked = unpacked.withColumn("_n", F.row_number().over(w))
+    return ranked.filter((F.col("_n") == 1) & F.col("usable")).drop("_n")
 
 
 def explode_records(pages: DataFrame) -> DataFrame:
@@ -104,31 +107,36 @@ def fetch_audit(pages: DataFrame) -> DataFrame:
 
     A fetch is complete when every announced page is usable and the records received
     add up to the announced total; a missing records list with a positive total, a
-    failed page and a fetch that stopped early all leave it incomplete.
+    failed page and a fetch that stopped early all leave it incomplete.  Bodies are
+    parsed once: a per-page aggregate keeps only numbers, and a per-fetch aggregate
+    (with the small set of usable page numbers) finishes the audit.
     """
     unpacked = unpack(pages)
-    counted = counted_pages(unpacked).select("fetch_id", "page", F.size("records").alias("n"))
-    received = counted.groupBy("fetch_id").agg(F.sum("n").cast("long").alias("records_received"))
-    per_page = unpacked.groupBy("fetch_id", "page").agg(F.max(F.col("usable").cast("int")).alias("_ok"))
-    pages_agg = per_page.groupBy("fetch_id").agg(
-        F.count(F.when(F.col("_ok") == 1, 1)).cast("int").alias("pages_usable"),
-        F.count(F.when(F.col("_ok") == 0, 1)).cast("int").alias("pages_failed"),
+    usable = F.col("usable")
+    first_usable = F.min(F.struct((~usable).alias("bad"), "requested_at", "response_id",
+                                  F.size("records").alias("n")))
+    per_page = unpacked.groupBy("fetch_id", "page").agg(
+        F.max("indicator_code").alias("indicator_code"),
+        F.max(usable.cast("int")).alias("ok"),
+        first_usable.alias("_first"),
+        F.max(F.when(usable, F.col("pages_announced"))).alias("pages"),
+        F.max(F.when(usable, F.col("total_announced"))).alias("total"),
     )
-    meta = unpacked.groupBy("fetch_id").agg(
+    ok = F.col("ok") == 1
+    audit = per_page.groupBy("fetch_id").agg(
         F.max("indicator_code").alias("indicator_code"),
-        F.max(F.when(F.col("usable"), F.col("pages_announced"))).alias("pages_expected"),
-        F.max(F.when(F.col("usable"), F.col("total_announced"))).alias("records_expected"),
+        F.max("pages").alias("pages_expected"),
+        F.count(F.when(ok, 1)).cast("int").alias("pages_usable"),
+        F.count(F.when(~ok, 1)).cast("int").alias("pages_failed"),
+        F.max("total").alias("records_expected"),
+        F.sum(F.when(ok, F.col("_first.n")).otherwise(F.lit(0))).cast("long").alias("records_received"),
+        F.collect_set(F.when(ok, F.col("page"))).alias("_usable_pages"),
     )
-    in_range = per_page.join(meta.select("fetch_id", "pages_expected"), "fetch_id").groupBy("fetch_id").agg(
-        F.count(F.when((F.col("_ok") == 1) & (F.col("page") >= 1) & (F.col("page") <= F.col("pages_expected")), 1))
-        .alias("_covered"))
-    audit = meta.join(pages_agg, "fetch_id").join(in_range, "fetch_id").join(received, "fetch_id", "left")
-    got = F.coalesce(F.col("records_received"), F.lit(0).cast("long"))
-    complete = (F.col("pages_expected").isNotNull() & (F.col("_covered") == F.col("pages_expected"))
-                & (got == F.col("records_expected")))
+    expected = F.col("pages_expected")
+    covered = F.size(F.filter("_usable_pages", lambda p: (p >= 1) & (p <= expected)))
+    complete = expected.isNotNull() & (covered == expected) & (F.col("records_received") == F.col("records_expected"))
     return audit.select("fetch_id", "indicator_code", "pages_expected", "pages_usable", "pages_failed",
-                        "records_expected", got.alias("records_received"),
-                        F.coalesce(complete, F.lit(False)).alias("complete"))
+                        "records_expected", "records_received", F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
 def retry_duplicates(pages: DataFrame) -> DataFrame:
