@@ -36,6 +36,15 @@ BRONZE_SOURCE_FIELDS = (
     "_batch_id", "_indicator", "_ingestion_timestamp", "_source",
 )
 
+# Bronze columns the cleaning rules read; streams over bronze use this schema, so no
+# micro-batch infers a schema from the table's files, and older files without a column
+# read it as NULL.
+BRONZE_READ_SCHEMA = T.StructType(
+    [T.StructField(f, T.StringType()) for f in BRONZE_SOURCE_FIELDS]
+    + [T.StructField("_corrupt_record", T.StringType()), T.StructField("ingestion_timestamp", T.TimestampType()),
+       T.StructField("source", T.StringType())]
+)
+
 GOLD_RANKING_COLUMNS = (
     "country_code", "country_name", "countryiso3code", "year", "gdp_value", "gdp_rank_in_year",
 )

@@ -48,3 +48,13 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"REFRESH TABLE {_quote(name)}")
     else:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING parquet LOCATION '{path}'")
+
+
+def ensure_typed_table(spark: SparkSession, name: str, ddl: str, path: str) -> None:
+    """Create table ``name`` with columns ``ddl`` over ``path`` if the catalog lacks it.
+
+    An existing entry, and any data already at ``path``, are left as they are.
+    """
+    if "." in name:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({ddl}) USING parquet LOCATION '{path}'")

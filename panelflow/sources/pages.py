@@ -223,7 +223,7 @@ def read_pages(spark: SparkSession, requests: Sequence[tuple[str, str, int, int]
     options = {"requests": json.dumps([list(r) for r in requests]), "timeout": str(timeout)}
     if fetch is None:
         spark.dataSource.register(PagedApiSource)
-        return spark.read.format(PagedApiSource.name()).options(**options).load()
+        return _with_response_id(spark.read.format(PagedApiSource.name()).options(**options).load())
 
     class InjectedSource(PagedApiSource):
         @classmethod
@@ -235,7 +235,13 @@ def read_pages(spark: SparkSession, requests: Sequence[tuple[str, str, int, int]
             return PagedApiReader(reqs, fetch, float(self.options.get("timeout", 30)))
 
     spark.dataSource.register(InjectedSource)
-    return spark.read.format(InjectedSource.name()).options(**options).load()
+    return _with_response_id(spark.read.format(InjectedSource.name()).options(**options).load())
+
+
+def _with_response_id(responses: DataFrame) -> DataFrame:
+    """Responses in the landed layout, each with an id derived from what identifies it."""
+    rid = F.xxhash64("fetch_id", "request_url", "requested_at").alias("response_id")
+    return responses.select(rid, "fetch_id", "request_url", "page", "per_page", "requested_at", "http_status", "body")
 
 
 def fetch_all_pages(spark: SparkSession, base: str, indicators: Sequence[str], fetch_ids: Sequence[str],

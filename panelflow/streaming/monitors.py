@@ -10,7 +10,7 @@ from panelflow.functions.parse import iso_instant
 from panelflow.operators.clean import clean_rows, flag_quality
 from panelflow.operators.merge import upsert
 from panelflow.plans.history import change_feed, load_versions
-from panelflow.schemas import KEY, SILVER_COLUMNS
+from panelflow.schemas import BRONZE_READ_SCHEMA, KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from panelflow.sinks.tables import replace_partitions, replace_table
 from panelflow.sources.tables import read_table, stream_table, table_exists
 from panelflow.streaming import drain
@@ -37,7 +37,7 @@ def quality_counts(spark: SparkSession, bronze: str, out: str, checkpoint: str,
     micro-batches and restarts; each micro-batch replaces the output with the full,
     current counts, which makes a re-run harmless.
     """
-    flagged = flag_quality(stream_table(spark, bronze, max_files_per_trigger=max_files_per_trigger))
+    flagged = flag_quality(stream_table(spark, bronze, BRONZE_READ_SCHEMA, max_files_per_trigger=max_files_per_trigger))
     counts = flagged.groupBy("dq_flag").agg(F.count(F.lit(1)).alias("row_count"),
                                             F.max("ingestion_timestamp").alias("last_loaded"))
 
@@ -80,7 +80,7 @@ def first_arrival_stream(spark: SparkSession, bronze: str, out: str, checkpoint:
             found = found.join(seen, list(KEY), "left_anti")
         found.write.mode("append").partitionBy(PARTITION).parquet(out)
 
-    _run(stream_table(spark, bronze, max_files_per_trigger=max_files_per_trigger), write, checkpoint)
+    _run(stream_table(spark, bronze, BRONZE_READ_SCHEMA, max_files_per_trigger=max_files_per_trigger), write, checkpoint)
     return read_table(spark, out).select(*FIRST_ARRIVAL_COLUMNS)
 
 
@@ -106,7 +106,7 @@ def change_feed_stream(spark: SparkSession, bronze: str, feed: str, state: str,
         loads = load_versions(clean_rows(batch)).withColumn("_held", F.lit(False))
         has_state = table_exists(session, state)
         if has_state:
-            current = read_table(session, state).select(*SILVER_COLUMNS)
+            current = read_table(session, state, SILVER_SCHEMA).select(*SILVER_COLUMNS)
             seeds = current.join(loads.select(*KEY).distinct(), list(KEY), "left_semi")
             loads = loads.unionByName(seeds.withColumn("_held", F.lit(True)))
         loads = loads.persist()
@@ -123,7 +123,7 @@ def change_feed_stream(spark: SparkSession, bronze: str, feed: str, state: str,
         finally:
             loads.unpersist()
 
-    _run(stream_table(spark, bronze, max_files_per_trigger=max_files_per_trigger), write, checkpoint)
+    _run(stream_table(spark, bronze, BRONZE_READ_SCHEMA, max_files_per_trigger=max_files_per_trigger), write, checkpoint)
     if not table_exists(spark, feed):
         return spark.createDataFrame([], CHANGE_SCHEMA)
     return read_table(spark, feed).select(*CHANGE_COLUMNS)
