@@ -142,3 +142,18 @@ def trend_fit(df: DataFrame, keys: Sequence[str] = SERIES, x: str = "year", y: s
         F.col("last_year").cast("int").alias("last_year"),
         (F.col("intercept") + F.col("slope") * (F.col("last_year") + 1)).alias("forecast_next"),
     )
+
+
+def indicator_coverage(clean: DataFrame) -> DataFrame:
+    """Per indicator and year: countries reporting a value, out of the countries the
+    indicator ever covers, and the percent covered.
+
+    Both counts are distinct counts over combinable aggregates; the per-indicator count
+    is one row per indicator and joins back without a wide shuffle.
+    """
+    per_year = clean.groupBy("indicator_code", "year").agg(
+        F.countDistinct(F.when(F.col("gdp_value").isNotNull(), F.col("country_code"))).alias("countries_reported"))
+    known = clean.groupBy("indicator_code").agg(F.countDistinct("country_code").alias("countries_known"))
+    return per_year.join(known, "indicator_code").select(
+        "indicator_code", "year", "countries_reported", "countries_known",
+        (F.col("countries_reported") / F.col("countries_known") * 100).alias("coverage_pct"))

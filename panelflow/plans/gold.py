@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelflow.operators.analytics import (
     consecutive_growth,
+    indicator_coverage,
     rank_within,
     rolling_mean,
     share_of_total,
@@ -143,6 +144,11 @@ def series_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     return trend_fit(clean_silver(silver_obs(spark, folder)))
 
 
+def indicator_coverage_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per indicator and year: countries with a value out of those the indicator covers."""
+    return indicator_coverage(clean_silver(silver_obs(spark, folder)))
+
+
 def approx_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of values per indicator and year, from a mergeable sketch."""
     valued = clean_silver(silver_obs(spark, folder)).filter(F.col("gdp_value").isNotNull())
@@ -271,3 +277,13 @@ FROM (
   FROM ({CLEAN_SILVER_SQL}) WHERE gdp_value IS NOT NULL GROUP BY country_code, indicator_code
 ) WHERE n >= 3
 """
+
+INDICATOR_COVERAGE_SQL = f"""
+WITH c AS ({CLEAN_SILVER_SQL}),
+known AS (SELECT indicator_code, count(DISTINCT country_code) AS countries_known FROM c GROUP BY 1)
+SELECT y.indicator_code, y.year, y.countries_reported, k.countries_known,
+       y.countries_reported / k.countries_known * 100 AS coverage_pct
+FROM (SELECT indicator_code, year, count(DISTINCT country_code) FILTER (WHERE gdp_value IS NOT NULL)
+             AS countries_reported FROM c GROUP BY 1, 2) y
+JOIN known k USING (indicator_code)
+"""

@@ -9,16 +9,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.operators.analytics import yearly_growth, yearly_ranking
+from panelflow.operators.analytics import indicator_coverage, yearly_growth, yearly_ranking
 from panelflow.operators import refresh as r
-from panelflow.schemas import GOLD_RANKING_COLUMNS, GOLD_TARGETS, GROWTH_TABLE, RANKING_TABLE, REFRESH_LOG_SCHEMA, SERIES
+from panelflow.plans.silver import clean_silver
+from panelflow.schemas import (
+    COVERAGE_TABLE,
+    GOLD_RANKING_COLUMNS,
+    GOLD_TARGETS,
+    GROWTH_TABLE,
+    RANKING_TABLE,
+    REFRESH_LOG_SCHEMA,
+    SERIES,
+)
 from panelflow.sinks.tables import append_table, replace_table
 from panelflow.sources.tables import read_input, read_table, table_exists
 
+def _coverage(silver: DataFrame) -> DataFrame:
+    return indicator_coverage(clean_silver(silver))
+
+
 # How each gold table is built from silver.
 BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     RANKING_TABLE: lambda silver: yearly_ranking(silver).select(*GOLD_RANKING_COLUMNS),
     GROWTH_TABLE: yearly_growth,
+    COVERAGE_TABLE: _coverage,
 }
 
 

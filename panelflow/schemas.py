@@ -62,4 +62,5 @@ REFRESH_LOG_SCHEMA = T.StructType([
 # Gold tables tracked by the refresh log.
 RANKING_TABLE = "gold.gdp_by_country_year"
 GROWTH_TABLE = "gold.gdp_yoy_growth"
+COVERAGE_TABLE = "gold.indicator_coverage"
 GOLD_TARGETS = (RANKING_TABLE, GROWTH_TABLE)

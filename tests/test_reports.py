@@ -50,3 +50,9 @@ CASES = [
 def test_matches_reference(spark, scale, name, plan, sql):
     folder = scale_folder(scale)
     assert_same(plan(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_indicator_coverage(spark, scale):
+    folder = scale_folder(scale)
+    assert_same(gold.indicator_coverage_plan(spark, folder), duck(folder), gold.INDICATOR_COVERAGE_SQL)
