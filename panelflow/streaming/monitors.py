@@ -76,7 +76,8 @@ def first_arrival_stream(spark: SparkSession, bronze: str, out: str, checkpoint:
         session = batch.sparkSession
         found = first_arrivals(clean_rows(batch))
         if table_exists(session, out):
-            seen = read_table(session, out).select(*KEY)
+            touched = found.select(PARTITION).distinct()
+            seen = read_table(session, out).join(touched, PARTITION, "left_semi").select(*KEY)
             found = found.join(seen, list(KEY), "left_anti")
         found.write.mode("append").partitionBy(PARTITION).parquet(out)
 
@@ -106,7 +107,9 @@ def change_feed_stream(spark: SparkSession, bronze: str, feed: str, state: str,
         loads = load_versions(clean_rows(batch)).withColumn("_held", F.lit(False))
         has_state = table_exists(session, state)
         if has_state:
-            current = read_table(session, state, SILVER_SCHEMA).select(*SILVER_COLUMNS)
+            touched = loads.select(PARTITION).distinct()
+            current = read_table(session, state, SILVER_SCHEMA).select(*SILVER_COLUMNS) \
+                .join(touched, PARTITION, "left_semi")
             seeds = current.join(loads.select(*KEY).distinct(), list(KEY), "left_semi")
             loads = loads.unionByName(seeds.withColumn("_held", F.lit(True)))
         loads = loads.persist()
@@ -115,9 +118,7 @@ def change_feed_stream(spark: SparkSession, bronze: str, feed: str, state: str,
             replace_partitions(emitted, feed, [BATCH_COLUMN])
             after = held_after(loads)
             if has_state:
-                touched = after.select(PARTITION).distinct()
-                merged = upsert(current.join(touched, PARTITION, "left_semi"), after, KEY)
-                replace_partitions(merged, state, [PARTITION])
+                replace_partitions(upsert(current, after, KEY), state, [PARTITION])
             else:
                 replace_table(after, state, [PARTITION])
         finally:

@@ -175,3 +175,32 @@ def test_split_and_order_of_batches_do_not_matter(spark):
         fx.write_batches(spark, src, order)
         tables = SilverTables(os.path.join(root, "silver"), os.path.join(root, "q"), os.path.join(root, "_cp"))
         assert silver_values(refine_silver(spark, src, tables, max_files_per_trigger=1)) == expected_values()
+
+
+def test_monitors_do_not_depend_on_the_micro_batch_split(spark):
+    from panelflow.plans.history import change_feed, load_versions
+    from panelflow.streaming.monitors import (
+        change_feed_stream,
+        first_arrival_stream,
+        first_arrivals,
+        quality_counts,
+    )
+    everything = fx.bronze(spark)
+    clean = clean_rows(everything)
+    expected_feed = sorted(map(tuple, change_feed(load_versions(clean)).collect()), key=repr)
+    expected_first = sorted(map(tuple, first_arrivals(clean).collect()), key=repr)
+    expected_counts = sorted(map(tuple, flag_quality(everything).groupBy("dq_flag").agg(
+        F.count(F.lit(1)), F.max("ingestion_timestamp")).collect()))
+    for per_trigger in (1, None):
+        root = tempfile.mkdtemp(prefix="panelflow-fixture-")
+        src = os.path.join(root, "bronze")
+        fx.write_batches(spark, src)
+        feed = change_feed_stream(spark, src, os.path.join(root, "feed"), os.path.join(root, "held"),
+                                  os.path.join(root, "_cp1"), max_files_per_trigger=per_trigger)
+        assert sorted(map(tuple, feed.collect()), key=repr) == expected_feed
+        first = first_arrival_stream(spark, src, os.path.join(root, "first"), os.path.join(root, "_cp2"),
+                                     max_files_per_trigger=per_trigger)
+        assert sorted(map(tuple, first.collect()), key=repr) == expected_first
+        counts = quality_counts(spark, src, os.path.join(root, "counts"), os.path.join(root, "_cp3"),
+                                max_files_per_trigger=per_trigger)
+        assert sorted(map(tuple, counts.collect())) == expected_counts
