@@ -85,9 +85,16 @@ def newest_bronze_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_into(spark: SparkSession, target: DataFrame, source: DataFrame, out: str,
                guard: Guard | None = None) -> DataFrame:
-    """Merge ``source`` into ``target`` by key, write the result to ``out`` and read it back."""
-    merged = upsert(target.select(*SILVER_COLUMNS), source.select(*SILVER_COLUMNS), KEY, guard)
-    replace_table(merged, out)
+    """Merge ``source`` into ``target`` by key, write the result to ``out`` and read it back.
+
+    The source feeds three joins of the merge; it is kept for the write so that it is
+    computed once (a lost block is recomputed from its lineage).
+    """
+    src = source.select(*SILVER_COLUMNS).persist()
+    try:
+        replace_table(upsert(target.select(*SILVER_COLUMNS), src, KEY, guard), out)
+    finally:
+        src.unpersist()
     return read_table(spark, out, SILVER_SCHEMA)
 
 
