@@ -104,3 +104,49 @@ def test_typed_table_created_once_and_kept(spark):
     ensure_typed_table(spark, "fixture_gold.refresh_log", ddl, path)
     assert spark.table("fixture_gold.refresh_log").count() == 1
     assert read_table(spark, path).count() == 1
+
+
+def test_landed_records_round_trip(spark):
+    """Records landed as JSON Lines and read back match the page records field for field."""
+    from panelflow.plans.pages import api_pages, ingest_pages
+    from panelflow.sources.landing import parse_lines
+    from tests.conftest import scale_folder
+
+    landing = os.path.join(tempfile.mkdtemp(prefix="panelflow-land-"), "landing")
+    records = ingest_pages(spark, api_pages(spark, scale_folder("sf0.001")), landing)
+    fields = ["country", "countryiso3code", "date", "decimal", "indicator", "value",
+              "_batch_id", "_indicator", "_ingestion_timestamp", "_source"]
+    back = parse_lines(read_lines(spark, landing), fields)
+    assert back.filter(F.col("_corrupt_record").isNotNull()).count() == 0
+    got = back.select(
+        F.get_json_object("country", "$.id").alias("country_id"),
+        F.get_json_object("country", "$.value").alias("country_value"),
+        "countryiso3code", "date", "decimal",
+        F.get_json_object("indicator", "$.id").alias("indicator_id"),
+        F.get_json_object("indicator", "$.value").alias("indicator_value"),
+        F.col("value").alias("value_text_or_number"),
+        F.col("_batch_id").alias("fetch_id"), F.col("_indicator").alias("indicator_code"),
+        F.to_timestamp("_ingestion_timestamp").alias("fetched_at"))
+    want = records.select(
+        "country_id", "country_value", "countryiso3code", "date", "decimal", "indicator_id", "indicator_value",
+        F.coalesce("value_text", F.col("value").cast("string")).alias("value_text_or_number"),
+        "fetch_id", "indicator_code", "fetched_at")
+
+    def norm(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    got_rows, want_rows = norm(got), norm(want)
+    assert len(got_rows) == len(want_rows)
+
+    def numeric(rows):
+        out = []
+        for r in rows:
+            v = r[7]
+            try:
+                v = float(v)
+            except (TypeError, ValueError):
+                pass
+            out.append(r[:7] + (v,) + r[8:])
+        return sorted(out, key=repr)
+
+    assert numeric(got_rows) == numeric(want_rows)
