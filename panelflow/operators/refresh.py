@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelflow.schemas import GOLD_TARGETS, REFRESH_LOG_SCHEMA
+from panelflow.schemas import GOLD_TARGETS, REFRESH_LOG_SCHEMA, REFRESH_REQUEST_SCHEMA
 
 
 def high_water(df: DataFrame, col: str = "ingestion_timestamp", out: str = "silver_mark") -> DataFrame:
@@ -100,3 +100,18 @@ def log_anomalies(log: DataFrame) -> DataFrame:
     ), lambda x: x.isNotNull())
     return flagged.select("table_name", "last_refreshed_at", "silver_max_last_updated", issues.alias("issues")) \
         .filter(F.size("issues") > 0)
+
+
+def request_rows(spark: SparkSession, reason: str, targets: Sequence[str] = GOLD_TARGETS,
+                 at: dt.datetime | None = None) -> DataFrame:
+    """Rows asking for a forced rebuild of ``targets``, stamped with the UTC time."""
+    when = at or dt.datetime.now(dt.timezone.utc)
+    return spark.createDataFrame([(t, when, reason) for t in targets], REFRESH_REQUEST_SCHEMA)
+
+
+def pending_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Targets with a request newer than their latest rebuild (or never rebuilt)."""
+    latest = log.groupBy("table_name").agg(F.max("last_refreshed_at").alias("_built"))
+    asked = requests.groupBy("table_name").agg(F.max("requested_at").alias("_asked"))
+    return asked.join(latest, "table_name", "left") \
+        .filter(F.col("_built").isNull() | (F.col("_asked") > F.col("_built"))).select("table_name")

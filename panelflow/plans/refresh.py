@@ -19,6 +19,7 @@ from panelflow.schemas import (
     GROWTH_TABLE,
     RANKING_TABLE,
     REFRESH_LOG_SCHEMA,
+    REFRESH_REQUEST_SCHEMA,
     SERIES,
 )
 from panelflow.sinks.tables import append_table, replace_table
@@ -80,21 +81,34 @@ def series_touched_since_refresh(spark: SparkSession, folder: str, target: str =
     return touched_series(read_input(spark, folder, "silver_obs"), read_input(spark, folder, "refresh_log"), target)
 
 
+def request_forced_refresh(spark: SparkSession, requests_path: str, reason: str,
+                           targets: Sequence[str] = GOLD_TARGETS) -> None:
+    """Ask for ``targets`` to be rebuilt at the next refresh whatever their marks say."""
+    append_table(r.request_rows(spark, reason, targets), requests_path)
+
+
 def refresh_gold(spark: SparkSession, silver: DataFrame, log_path: str, gold_root: str, force: bool = False,
-                 targets: Sequence[str] = GOLD_TARGETS) -> DataFrame:
+                 targets: Sequence[str] = GOLD_TARGETS, requests_path: str | None = None) -> DataFrame:
     """Rebuild each stale gold table in full, then log the silver mark it was built from.
 
     The silver mark is read once, before any rebuild, so a crash between a rebuild and
     its log entry costs only a repeated rebuild.  ``force`` rebuilds and logs every
-    target; a missing target table is rebuilt even when fresh, without a log entry, as
-    the log already holds a mark at least as new.  Returns the log rows appended.
+    target, as does a request in ``requests_path`` newer than the target's last rebuild
+    (left by a silver replay or re-clean); a missing target table is rebuilt even when
+    fresh, without a log entry, as the log already holds a mark at least as new.
+    Returns the log rows appended.
     """
     mark = r.high_water_value(silver)
     log = read_table(spark, log_path, REFRESH_LOG_SCHEMA)
+    requested = set()
+    if requests_path is not None:
+        requests = read_table(spark, requests_path, REFRESH_REQUEST_SCHEMA)
+        requested = {row.table_name for row in r.pending_requests(requests, log).collect()}
     appended = []
     for target in targets:
         path = gold_path(gold_root, target)
         should, _ = r.needs_refresh(mark, log, target)
+        should = should or target in requested
         if force or should or not table_exists(spark, path):
             replace_table(BUILDERS[target](silver), path)
         if force or should:

@@ -9,9 +9,10 @@ from panelflow.operators.clean import clean_rows, trim_strings
 from panelflow.operators.merge import Guard, newer_fetch_guard, upsert
 from panelflow.operators.versions import latest_per_key
 from panelflow.plans.bronze import FLAGGED_BRONZE_SQL, SILVER_COLUMNS_SQL, VERSION_ORDER_DESC_SQL
+from panelflow.operators.refresh import request_rows
 from panelflow.schemas import KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from panelflow.session import run_dir
-from panelflow.sinks.tables import replace_table
+from panelflow.sinks.tables import append_table, replace_table
 from panelflow.sources.tables import read_input, read_table
 
 
@@ -42,11 +43,21 @@ def trim_string_columns(spark: SparkSession, folder: str) -> DataFrame:
 def silver_reclean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean silver in place: trim, keep one newest row per key, replace the table.
 
-    The cleaned rows are written as a new silver table and read back; gold tables built
-    from the old rows then need a forced refresh.
+    The cleaned rows are written as a new silver table and read back, and the gold
+    tables built from the old rows are marked for a forced refresh.
     """
-    out = f"{run_dir(spark, 'silver-reclean')}/silver"
-    replace_table(reclean(silver_obs(spark, folder)).select(*SILVER_COLUMNS), out)
+    root = run_dir(spark, "silver-reclean")
+    return reclean_table(spark, silver_obs(spark, folder), f"{root}/silver", f"{root}/refresh_requests")
+
+
+def reclean_table(spark: SparkSession, silver: DataFrame, out: str, requests_path: str | None = None) -> DataFrame:
+    """Write the re-cleaned ``silver`` to ``out``, ask for a forced gold refresh, read back.
+
+    ``out`` must differ from where ``silver`` is read; the new table then replaces it.
+    """
+    replace_table(reclean(silver).select(*SILVER_COLUMNS), out)
+    if requests_path:
+        append_table(request_rows(spark, "silver re-clean"), requests_path)
     return read_table(spark, out, SILVER_SCHEMA)
 
 

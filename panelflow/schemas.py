@@ -59,6 +59,13 @@ REFRESH_LOG_SCHEMA = T.StructType([
     T.StructField("silver_max_last_updated", T.TimestampType()),
 ])
 
+# Requests to rebuild derived tables regardless of staleness (after a replay or re-clean).
+REFRESH_REQUEST_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+
 # Gold tables tracked by the refresh log.
 RANKING_TABLE = "gold.gdp_by_country_year"
 GROWTH_TABLE = "gold.gdp_yoy_growth"

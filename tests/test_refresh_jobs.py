@@ -71,3 +71,15 @@ def test_incremental_growth_equals_full_rebuild(spark):
     assert sorted(incremental, key=repr) == sorted(full, key=repr)
     latest = read_table(spark, log).agg(F.max("silver_max_last_updated")).first()[0]
     assert latest == silver.agg(F.max("ingestion_timestamp")).first()[0]
+
+
+def test_replay_request_forces_a_rebuild_of_fresh_tables(spark):
+    from panelflow.plans.refresh import request_forced_refresh
+    root = _root()
+    silver = read_input(spark, scale_folder("sf0.001"), "silver_obs")
+    log, gold, requests = os.path.join(root, "log"), os.path.join(root, "gold"), os.path.join(root, "requests")
+    assert refresh_gold(spark, silver, log, gold, requests_path=requests).count() == 2
+    assert refresh_gold(spark, silver, log, gold, requests_path=requests).count() == 0
+    request_forced_refresh(spark, requests, "silver replay")
+    assert refresh_gold(spark, silver, log, gold, requests_path=requests).count() == 2
+    assert refresh_gold(spark, silver, log, gold, requests_path=requests).count() == 0
