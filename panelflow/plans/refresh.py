@@ -17,12 +17,13 @@ from panelflow.schemas import (
     GOLD_RANKING_COLUMNS,
     GOLD_TARGETS,
     GROWTH_TABLE,
+    LOG_TABLE,
     RANKING_TABLE,
     REFRESH_LOG_SCHEMA,
     REFRESH_REQUEST_SCHEMA,
     SERIES,
 )
-from panelflow.sinks.tables import append_table, replace_table
+from panelflow.sinks.tables import append_table, register_table, replace_table
 from panelflow.sources.tables import read_input, read_table, table_exists
 
 def _coverage(silver: DataFrame) -> DataFrame:
@@ -88,15 +89,18 @@ def request_forced_refresh(spark: SparkSession, requests_path: str, reason: str,
 
 
 def refresh_gold(spark: SparkSession, silver: DataFrame, log_path: str, gold_root: str, force: bool = False,
-                 targets: Sequence[str] = GOLD_TARGETS, requests_path: str | None = None) -> DataFrame:
+                 targets: Sequence[str] = GOLD_TARGETS, requests_path: str | None = None,
+                 register: bool = False) -> DataFrame:
     """Rebuild each stale gold table in full, then log the silver mark it was built from.
 
     The silver mark is read once, before any rebuild, so a crash between a rebuild and
     its log entry costs only a repeated rebuild.  ``force`` rebuilds and logs every
     target, as does a request in ``requests_path`` newer than the target's last rebuild
     (left by a silver replay or re-clean); a missing target table is rebuilt even when
-    fresh, without a log entry, as the log already holds a mark at least as new.
-    Returns the log rows appended.
+    fresh, without a log entry, as the log already holds a mark at least as new.  With
+    ``register`` the gold tables and the log are also registered under their names
+    (``gold.gdp_by_country_year``, ``gold.gold_refresh_log``, ...).  Returns the log rows
+    appended.
     """
     mark = r.high_water_value(silver)
     log = read_table(spark, log_path, REFRESH_LOG_SCHEMA)
@@ -115,6 +119,12 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, log_path: str, gold_roo
             at = dt.datetime.now(dt.timezone.utc)
             append_table(r.log_row(spark, target, mark, at), log_path)
             appended.append((target, at, mark))
+    if register:
+        for target in targets:
+            if table_exists(spark, gold_path(gold_root, target)):
+                register_table(spark, target, gold_path(gold_root, target))
+        if table_exists(spark, log_path):
+            register_table(spark, LOG_TABLE, log_path)
     written = spark.createDataFrame(appended, REFRESH_LOG_SCHEMA)
     keys = ["table_name", "last_refreshed_at"]
     return read_table(spark, log_path, REFRESH_LOG_SCHEMA).join(written.select(*keys), keys, "left_semi")

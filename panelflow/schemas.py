@@ -59,6 +59,9 @@ REFRESH_LOG_SCHEMA = T.StructType([
     T.StructField("silver_max_last_updated", T.TimestampType()),
 ])
 
+# Catalog name of the raw table.
+BRONZE_TABLE = "bronze.indicator_feed"
+
 # Requests to rebuild derived tables regardless of staleness (after a replay or re-clean).
 REFRESH_REQUEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -70,4 +73,5 @@ REFRESH_REQUEST_SCHEMA = T.StructType([
 RANKING_TABLE = "gold.gdp_by_country_year"
 GROWTH_TABLE = "gold.gdp_yoy_growth"
 COVERAGE_TABLE = "gold.indicator_coverage"
+LOG_TABLE = "gold.gold_refresh_log"
 GOLD_TARGETS = (RANKING_TABLE, GROWTH_TABLE)

@@ -34,15 +34,22 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None:
+    """Create ``namespace`` if absent, keeping its own folder at ``location``."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(namespace)} LOCATION '{location}'")
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Make ``name`` (``schema.table``) refer to the Parquet data at ``path``.
 
-    The namespace is created if absent.  An existing entry is re-pointed, so data written
-    in an earlier session is kept and found again.
+    The namespace is created if absent, its folder beside the table's.  An existing entry
+    is re-pointed, so data written in an earlier session is kept and found again; the
+    catalog never creates a table over existing data, which could erase it.
     """
     if "." in name:
         namespace = name.rsplit(".", 1)[0]
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(namespace)}")
+        parent = path.rstrip("/").rsplit("/", 1)[0]
+        ensure_namespace(spark, namespace, f"{parent}/_{namespace.replace('.', '_')}.db")
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {_quote(name)}")
@@ -56,5 +63,7 @@ def ensure_typed_table(spark: SparkSession, name: str, ddl: str, path: str) -> N
     An existing entry, and any data already at ``path``, are left as they are.
     """
     if "." in name:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
+        namespace = name.rsplit(".", 1)[0]
+        parent = path.rstrip("/").rsplit("/", 1)[0]
+        ensure_namespace(spark, namespace, f"{parent}/_{namespace.replace('.', '_')}.db")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({ddl}) USING parquet LOCATION '{path}'")

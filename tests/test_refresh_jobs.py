@@ -83,3 +83,13 @@ def test_replay_request_forces_a_rebuild_of_fresh_tables(spark):
     request_forced_refresh(spark, requests, "silver replay")
     assert refresh_gold(spark, silver, log, gold, requests_path=requests).count() == 2
     assert refresh_gold(spark, silver, log, gold, requests_path=requests).count() == 0
+
+
+def test_registered_names_follow_the_latest_build(spark):
+    silver = read_input(spark, scale_folder("sf0.001"), "silver_obs")
+    for _ in range(2):
+        root = _root()
+        refresh_gold(spark, silver, os.path.join(root, "log"), os.path.join(root, "gold"), register=True)
+        assert spark.table(RANKING_TABLE).count() == read_table(
+            spark, gold_path(os.path.join(root, "gold"), RANKING_TABLE)).count()
+        assert spark.table("gold.gold_refresh_log").count() == 2
