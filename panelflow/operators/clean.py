@@ -117,7 +117,7 @@ def flatten_records(bronze: DataFrame, keep_raw: bool = False, carry: Sequence[s
         # A corrupt line carries no source fields at all.
         return F.when(intact, c)
 
-    flat = parsed.select(
+    columns = [
         keep(F.trim(F.col("_country.id"))).alias("country_code"),
         keep(F.trim(F.col("_country.value"))).alias("country_name"),
         keep(F.trim(F.col("countryiso3code"))).alias("countryiso3code"),
@@ -130,7 +130,11 @@ def flatten_records(bronze: DataFrame, keep_raw: bool = False, carry: Sequence[s
         F.col("ingestion_timestamp"),
         *[F.col(c) for c in RAW_COLUMNS],
         *[F.col(f"bronze_{c}") for c in carry],
-    )
+    ]
+    # The row is produced by a one-element generator: filters on its columns (the quality
+    # split) cannot be pushed below a generator, so each record is parsed once rather
+    # than once in the filter and again in the projection.
+    flat = parsed.select(F.inline(F.array(F.struct(*columns))))
     if keep_raw:
         return flat
     return flat.select(*SILVER_COLUMNS, *[f"bronze_{c}" for c in carry])
