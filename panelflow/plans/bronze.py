@@ -13,6 +13,7 @@ from panelflow.sources.tables import read_input
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw bronze table of ``folder``."""
     return read_input(spark, folder, "bronze_records")
 
 

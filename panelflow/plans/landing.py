@@ -15,6 +15,7 @@ from panelflow.sources.tables import read_input
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing folder's lines, as kept in ``folder``'s landed-lines table."""
     return read_input(spark, folder, "landed_lines")
 
 

@@ -15,6 +15,7 @@ SOURCE_TAG = "indicator_feed_api"
 
 
 def api_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw API responses of ``folder``, one row per page request."""
     return read_input(spark, folder, "api_pages")
 
 

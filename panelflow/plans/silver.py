@@ -17,6 +17,7 @@ from panelflow.sources.tables import read_input, read_table
 
 
 def silver_obs(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored silver table of ``folder``, as earlier merges left it."""
     return read_input(spark, folder, "silver_obs")
 
 

@@ -165,6 +165,7 @@ def http_fetch(url: str, timeout: float) -> tuple[int, str]:
 
 
 def page_url(base: str, indicator: str, page: int, per_page: int) -> str:
+    """The request URL of one page of an indicator."""
     query = urllib.parse.urlencode({"format": "json", "per_page": per_page, "page": page})
     return f"{base.rstrip('/')}/indicator/{indicator}?{query}"
 
@@ -178,6 +179,8 @@ class PageRequest(InputPartition):
 
 
 class PagedApiReader(DataSourceReader):
+    """Reads one response per input partition; request errors become status 599 rows."""
+
     def __init__(self, requests: Sequence[tuple[str, str, int, int]], fetch: Fetch, timeout: float):
         self.requests, self.fetch, self.timeout = list(requests), fetch, timeout
 
