@@ -140,6 +140,30 @@ def load_order_merge_unguarded(spark: SparkSession, folder: str) -> DataFrame:
     return first_per_group(_clean(spark, folder), KEY, order, SILVER_COLUMNS)
 
 
+def merge_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys where unguarded merges in load order end on an older fetch than the newest.
+
+    Both sides are one grouped maximum per key over the same clean rows, so the join is
+    on two key-partitioned results of equal size.
+    """
+    clean = _clean(spark, folder)
+    newest = latest_per_key(clean).select(
+        *KEY, F.col("_batch_id").alias("newest_batch_id"), F.col("_ingestion_timestamp").alias("newest_fetched_at"),
+        F.col("gdp_value").alias("newest_value"))
+    order = F.struct(F.col("ingestion_timestamp").alias("loaded"), version_order().alias("v"))
+    merged = first_per_group(clean, KEY, order, SILVER_COLUMNS).select(
+        *KEY, F.col("_batch_id").alias("merged_batch_id"), F.col("_ingestion_timestamp").alias("merged_fetched_at"),
+        F.col("gdp_value").alias("merged_value"), F.col("ingestion_timestamp").alias("merged_loaded_at"))
+    both = newest.join(merged, list(KEY))
+    differs = (~F.col("newest_batch_id").eqNullSafe(F.col("merged_batch_id"))
+               | ~F.col("newest_fetched_at").eqNullSafe(F.col("merged_fetched_at"))
+               | ~F.col("newest_value").eqNullSafe(F.col("merged_value")))
+    return both.filter(differs).select(
+        *KEY, "newest_batch_id", "newest_fetched_at", "newest_value", "merged_batch_id", "merged_fetched_at",
+        "merged_value", "merged_loaded_at",
+        (F.col("newest_value").eqNullSafe(F.col("merged_value"))).alias("same_value"))
+
+
 def load_versions(clean: DataFrame) -> DataFrame:
     """One row per (key, load): the load's first clean row for the key by version order."""
     group = (*KEY, "ingestion_timestamp")
@@ -340,3 +364,14 @@ FROM newest b FULL OUTER JOIN s
 WHERE s.country_code IS NULL OR b.country_code IS NULL
    OR b.gdp_value IS DISTINCT FROM s.gdp_value OR b._batch_id IS DISTINCT FROM s._batch_id
 """
+
+MERGE_REGRESSIONS_SQL = f"""
+WITH n AS ({LATEST_PER_KEY_SQL}), m AS ({LOAD_ORDER_MERGE_UNGUARDED_SQL})
+SELECT n.country_code, n.indicator_code, n.year, n._batch_id AS newest_batch_id,
+       n._ingestion_timestamp AS newest_fetched_at, n.gdp_value AS newest_value, m._batch_id AS merged_batch_id,
+       m._ingestion_timestamp AS merged_fetched_at, m.gdp_value AS merged_value, m.ingestion_timestamp AS merged_loaded_at,
+       n.gdp_value IS NOT DISTINCT FROM m.gdp_value AS same_value
+FROM n JOIN m ON n.country_code = m.country_code AND n.indicator_code = m.indicator_code AND n.year = m.year
+WHERE n._batch_id IS DISTINCT FROM m._batch_id OR n._ingestion_timestamp IS DISTINCT FROM m._ingestion_timestamp
+   OR n.gdp_value IS DISTINCT FROM m.gdp_value
+"""

@@ -36,6 +36,7 @@ CASES = [
     ("load_order_merge_unguarded", history.load_order_merge_unguarded, history.LOAD_ORDER_MERGE_UNGUARDED_SQL),
     ("streaming_change_feed", history.streaming_change_feed_batch, history.STREAMING_CHANGE_FEED_SQL),
     ("bronze_silver_reconcile", history.bronze_silver_reconcile, history.BRONZE_SILVER_RECONCILE_SQL),
+    ("merge_regressions", history.merge_regressions, history.MERGE_REGRESSIONS_SQL),
     ("silver_high_water", refresh.silver_high_water, refresh.SILVER_HIGH_WATER_SQL),
     ("last_refreshed_per_target", refresh.last_refreshed_per_target, refresh.LAST_REFRESHED_PER_TARGET_SQL),
     ("refresh_status", refresh.refresh_status, refresh.REFRESH_STATUS_SQL),
