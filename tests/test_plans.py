@@ -45,3 +45,37 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "country" not in schema and "value" not in schema
     assert "IsNotNull(_batch_id)" in plan
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark):
+    """One key holds a third of the rows (made-up rows); it is combined per map task."""
+    import datetime as dt
+
+    from panelflow.operators.versions import latest_per_key
+
+    ddl = ("country_code string, country_name string, countryiso3code string, indicator_code string, "
+           "indicator_name string, year int, gdp_value double, _batch_id string, _ingestion_timestamp string, "
+           "ingestion_timestamp timestamp")
+    rows = []
+    for i in range(3000):
+        hot = i % 3 == 0
+        code = "HOT" if hot else f"C{i % 97}"
+        year = 2000 if hot else 2000 + i % 20
+        stamp = f"2024-01-{1 + i % 28:02d}T00:00:00+00:00"
+        rows.append((code, "n", "iso", "I1", "ind", year, float(i), f"b{i % 50:02d}", stamp,
+                     dt.datetime(2024, 2, 1) + dt.timedelta(seconds=i)))
+    df = spark.createDataFrame(rows, ddl).repartition(8)
+    picked = latest_per_key(df)
+    plan = physical_plan(picked)
+    assert "partial_max" in plan and plan.index("partial_max") > plan.index("Exchange")
+
+    def order(r):
+        return (r[8], r[7], r[9], r[6], r[1], r[2], r[4], r[8])
+
+    best = {}
+    for r in rows:
+        k = (r[0], r[3], r[5])
+        if k not in best or order(r) > order(best[k]):
+            best[k] = r
+    got = {(r.country_code, r.indicator_code, r.year): r.gdp_value for r in picked.collect()}
+    assert got == {k: v[6] for k, v in best.items()}
