@@ -140,15 +140,23 @@ def fetch_audit(pages: DataFrame) -> DataFrame:
 
 
 def retry_duplicates(pages: DataFrame) -> DataFrame:
-    """Pages of a fetch received more than once, and whether the responses agree."""
-    grouped = pages.groupBy("fetch_id", "page").agg(
-        F.count(F.lit(1)).alias("responses"),
+    """Pages of a fetch received more than once, and whether the repeated responses agree.
+
+    Retried pages are found first from a per-page count, which moves no bodies; only the
+    responses of those pages are then compared, so response bodies are never shuffled
+    for the many pages received once.
+    """
+    retried = (pages.groupBy("fetch_id", "page").agg(F.count(F.lit(1)).alias("responses"))
+               .filter(F.col("responses") > 1))
+    repeated = pages.join(retried.select("fetch_id", "page"), ["fetch_id", "page"], "left_semi")
+    bodies = repeated.groupBy("fetch_id", "page").agg(
         (F.countDistinct("body") + F.max(F.col("body").isNull().cast("int"))).alias("distinct_bodies"),
         F.array_sort(F.collect_set("http_status")).alias("statuses"),
         F.min("requested_at").alias("first_at"),
         F.max("requested_at").alias("last_at"),
     )
-    return grouped.filter(F.col("responses") > 1)
+    return retried.join(bodies, ["fetch_id", "page"]).select(
+        "fetch_id", "page", "responses", "distinct_bodies", "statuses", "first_at", "last_at")
 
 
 # A fetch function takes a URL and a timeout in seconds and returns (status, body).
