@@ -41,7 +41,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     Files are grouped by line count and two independent sums of per-line 64-bit hashes,
     which combine on the map side without collecting any file.  Each candidate is then
     compared line by line with its group's first file, so a hash collision can never
-    report files that differ.
+    report files that differ; only the lines of candidate files take part in that join.
     """
     h1 = F.xxhash64(F.col("line_no"), F.col("line")).cast("decimal(38,0)")
     h2 = F.xxhash64(F.col("line"), F.col("line_no"), F.lit("second")).cast("decimal(38,0)")
@@ -51,7 +51,9 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
                                                           F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     members = prints.join(groups, ["line_count", "h1", "h2"]).select("file_path", "rep", "line_count")
     mine = lines.join(members, "file_path")
-    theirs = lines.select(F.col("file_path").alias("rep"), "line_no", F.col("line").alias("rep_line"))
+    reps = groups.select(F.col("rep").alias("file_path"))
+    theirs = lines.join(reps, "file_path", "left_semi").select(
+        F.col("file_path").alias("rep"), "line_no", F.col("line").alias("rep_line"))
     checked = mine.join(theirs, ["rep", "line_no"], "left").groupBy("file_path", "rep", "line_count").agg(
         F.count(F.when(~F.col("line").eqNullSafe(F.col("rep_line")), 1)).alias("_diff"))
     same = checked.filter(F.col("_diff") == 0)
