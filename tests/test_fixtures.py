@@ -204,3 +204,14 @@ def test_monitors_do_not_depend_on_the_micro_batch_split(spark):
         counts = quality_counts(spark, src, os.path.join(root, "counts"), os.path.join(root, "_cp3"),
                                 max_files_per_trigger=per_trigger)
         assert sorted(map(tuple, counts.collect())) == expected_counts
+
+
+def test_bronze_table_registered_again_in_an_empty_catalog(spark):
+    root = tempfile.mkdtemp(prefix="panelflow-fixture-")
+    landing, bronze = os.path.join(root, "landing"), os.path.join(root, "bronze")
+    fx.land(landing, "A")
+    load_bronze(spark, landing, bronze, os.path.join(root, "_cp"), table_name="fixture_feed.records")
+    spark.sql("DROP TABLE fixture_feed.records")
+    fx.land(landing, "B")
+    load_bronze(spark, landing, bronze, os.path.join(root, "_cp"), table_name="fixture_feed.records")
+    assert spark.table("fixture_feed.records").count() == 12
