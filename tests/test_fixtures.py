@@ -215,3 +215,11 @@ def test_bronze_table_registered_again_in_an_empty_catalog(spark):
     fx.land(landing, "B")
     load_bronze(spark, landing, bronze, os.path.join(root, "_cp"), table_name="fixture_feed.records")
     assert spark.table("fixture_feed.records").count() == 12
+
+
+@pytest.mark.parametrize("stamp,code,flag", [("  ", "", "missing_key"), (None, "I9", "ok"), (" I1 ", "I1", "ok")])
+def test_indicator_stamp_wins_before_trimming(spark, stamp, code, flag):
+    row = ('{"id":"AA","value":"Alpha"}', "AAA", "2019", None, '{"id":"I9","value":"Own"}', None, "", "", "1",
+           "b", stamp, "2024-01-01T00:00:00+00:00", "s", None, dt.datetime(2024, 1, 1), "t")
+    got = flag_quality(spark.createDataFrame([row], fx.BRONZE_DDL)).first()
+    assert (got.indicator_code, got.dq_flag) == (code, flag)
