@@ -62,11 +62,19 @@ def yearly_growth(silver: DataFrame) -> DataFrame:
     """Every row with the previous row's value in its series and the percent change.
 
     Gaps between years are bridged and NULL values are not skipped.  Rows of one year
-    in a series (a key stored twice) are taken oldest version first.
+    in a series (a key stored twice) are taken oldest version first.  Exact copies of a
+    row are first counted with a combinable aggregate, so a row repeated millions of
+    times reaches its series' window once; the copies are expanded afterwards: the
+    first takes the previous distinct row's value, the others the row's own value,
+    exactly as if every copy had been ordered next to each other.
     """
-    ties = (version_order(), F.col("_ingestion_timestamp"))
-    prev = with_previous(silver, SERIES, "year", "gdp_value", "prev_year_gdp", ties)
-    return prev.withColumn(
+    cols = list(silver.columns)
+    copies = silver.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    ties = (version_order(), F.col("_ingestion_timestamp"), F.col("countryiso3code"))
+    prev = with_previous(copies, SERIES, "year", "gdp_value", "_prev_distinct", ties)
+    expanded = prev.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
+    previous = F.when(F.col("_copy") == 1, F.col("_prev_distinct")).otherwise(F.col("gdp_value"))
+    return expanded.withColumn("prev_year_gdp", previous).withColumn(
         "yoy_growth_pct", growth_pct(F.col("gdp_value"), F.col("prev_year_gdp"))
     ).select(*GOLD_GROWTH_COLUMNS)
 

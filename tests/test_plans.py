@@ -79,3 +79,24 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
             best[k] = r
     got = {(r.country_code, r.indicator_code, r.year): r.gdp_value for r in picked.collect()}
     assert got == {k: v[6] for k, v in best.items()}
+
+
+def test_copies_of_one_row_reach_the_growth_window_once(spark):
+    """A row copied a thousand times (made-up rows) gives exact growth for every copy."""
+    import datetime as dt
+
+    from panelflow.operators.analytics import yearly_growth
+
+    ddl = ("country_code string, country_name string, countryiso3code string, indicator_code string, "
+           "indicator_name string, year int, gdp_value double, _batch_id string, _ingestion_timestamp string, "
+           "ingestion_timestamp timestamp")
+    at = dt.datetime(2024, 1, 1)
+    base = [("AA", "n", "iso", "I1", "ind", y, float(v), "b", "2024-01-01T00:00:00+00:00", at)
+            for y, v in ((2018, 10), (2019, 20), (2021, 40))]
+    hot = [("AA", "n", "iso", "I1", "ind", 2020, 30.0, "b", "2024-01-01T00:00:00+00:00", at)] * 1000
+    growth = yearly_growth(spark.createDataFrame(base + hot, ddl).repartition(8))
+    plan = physical_plan(growth)
+    assert plan.index("Window") < plan.index("partial_count")
+    rows = sorted((r.year, r.prev_year_gdp) for r in growth.collect())
+    expected = [(2018, None), (2019, 10.0), (2020, 20.0)] + [(2020, 30.0)] * 999 + [(2021, 30.0)]
+    assert rows == sorted(expected, key=lambda t: (t[0], -1 if t[1] is None else t[1]))
