@@ -94,35 +94,49 @@ def held_after(loads: DataFrame) -> DataFrame:
 
 
 def change_feed_stream(spark: SparkSession, bronze: str, feed: str, state: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, fail_after_batch: int | None = None) -> DataFrame:
     """Emit a row whenever merging a bronze load into silver inserts a key or changes it.
 
     Loads inside one micro-batch are applied in load order.  The row each key holds is
     kept in ``state``; a micro-batch seeds each touched key's loads with it, replays the
     guarded merges with a running maximum, writes the changes as its own partition of
     ``feed`` (replaced on a re-run) and rewrites the touched partitions of ``state``.
+    The seeds are first saved as the micro-batch's before-image, so a micro-batch re-run
+    after a failure that followed its state update computes the same changes again.
+    ``fail_after_batch`` raises after that micro-batch's writes, to exercise recovery.
     """
+    before = f"{state.rstrip('/')}-before"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         loads = load_versions(clean_rows(batch)).withColumn("_held", F.lit(False))
+        touched = loads.select(PARTITION).distinct()
+        image = f"{before}/{BATCH_COLUMN}={batch_id}"
         has_state = table_exists(session, state)
-        if has_state:
-            touched = loads.select(PARTITION).distinct()
-            current = read_table(session, state, SILVER_SCHEMA).select(*SILVER_COLUMNS) \
-                .join(touched, PARTITION, "left_semi")
-            seeds = current.join(loads.select(*KEY).distinct(), list(KEY), "left_semi")
-            loads = loads.unionByName(seeds.withColumn("_held", F.lit(True)))
-        loads = loads.persist()
+        if not table_exists(session, image):
+            if has_state:
+                current = read_table(session, state, SILVER_SCHEMA).select(*SILVER_COLUMNS) \
+                    .join(touched, PARTITION, "left_semi")
+                seeds = current.join(loads.select(*KEY).distinct(), list(KEY), "left_semi")
+            else:
+                seeds = session.createDataFrame([], SILVER_SCHEMA)
+            replace_table(seeds, image)
+        seeds = read_table(session, image, SILVER_SCHEMA).select(*SILVER_COLUMNS)
+        loads = loads.unionByName(seeds.withColumn("_held", F.lit(True))).persist()
         try:
             emitted = change_feed(loads, held="_held").withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
             replace_partitions(emitted, feed, [BATCH_COLUMN])
             after = held_after(loads)
             if has_state:
+                current = read_table(session, state, SILVER_SCHEMA).select(*SILVER_COLUMNS) \
+                    .join(touched, PARTITION, "left_semi")
                 replace_partitions(upsert(current, after, KEY), state, [PARTITION])
             else:
                 replace_table(after, state, [PARTITION])
         finally:
             loads.unpersist()
+        if fail_after_batch is not None and batch_id == fail_after_batch:
+            raise RuntimeError(f"stopped after writing micro-batch {batch_id}")
 
     _run(stream_table(spark, bronze, BRONZE_READ_SCHEMA, max_files_per_trigger=max_files_per_trigger), write, checkpoint)
     if not table_exists(spark, feed):

@@ -223,3 +223,18 @@ def test_indicator_stamp_wins_before_trimming(spark, stamp, code, flag):
            "b", stamp, "2024-01-01T00:00:00+00:00", "s", None, dt.datetime(2024, 1, 1), "t")
     got = flag_quality(spark.createDataFrame([row], fx.BRONZE_DDL)).first()
     assert (got.indicator_code, got.dq_flag) == (code, flag)
+
+
+@pytest.mark.parametrize("failing", [0, 1])
+def test_change_feed_survives_a_failure_after_its_state_update(spark, failing):
+    from panelflow.plans.history import change_feed, load_versions
+    from panelflow.streaming.monitors import change_feed_stream
+    expected = sorted(map(tuple, change_feed(load_versions(clean_rows(fx.bronze(spark)))).collect()), key=repr)
+    root = tempfile.mkdtemp(prefix="panelflow-fixture-")
+    src = os.path.join(root, "bronze")
+    fx.write_batches(spark, src)
+    args = (spark, src, os.path.join(root, "feed"), os.path.join(root, "held"), os.path.join(root, "_cp"))
+    with pytest.raises(Exception):
+        change_feed_stream(*args, max_files_per_trigger=1, fail_after_batch=failing)
+    feed = change_feed_stream(*args, max_files_per_trigger=1)
+    assert sorted(map(tuple, feed.collect()), key=repr) == expected
