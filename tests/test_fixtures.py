@@ -238,3 +238,21 @@ def test_change_feed_survives_a_failure_after_its_state_update(spark, failing):
         change_feed_stream(*args, max_files_per_trigger=1, fail_after_batch=failing)
     feed = change_feed_stream(*args, max_files_per_trigger=1)
     assert sorted(map(tuple, feed.collect()), key=repr) == expected
+
+
+def test_quality_counts_resume_without_counting_twice(spark):
+    from panelflow.streaming.monitors import first_arrival_stream, quality_counts
+    root = tempfile.mkdtemp(prefix="panelflow-fixture-")
+    src = os.path.join(root, "bronze")
+    fx.write_batches(spark, src, ("A", "B"))
+    out, cp = os.path.join(root, "counts"), os.path.join(root, "_cp")
+    first_out, first_cp = os.path.join(root, "first"), os.path.join(root, "_cp_first")
+    assert {r.dq_flag: r.row_count for r in quality_counts(spark, src, out, cp).collect()} == {"ok": 12}
+    first_arrival_stream(spark, src, first_out, first_cp)
+    spark.createDataFrame(fx.bronze_rows("C", dt.datetime(2024, 3, 2, tzinfo=fx.UTC)), fx.BRONZE_DDL) \
+        .write.mode("append").parquet(src)
+    assert {r.dq_flag: r.row_count for r in quality_counts(spark, src, out, cp).collect()} == {"ok": 13}
+    assert quality_counts(spark, src, out, cp).count() == 1
+    firsts = first_arrival_stream(spark, src, first_out, first_cp)
+    assert firsts.count() == 10
+    assert {r.first_value for r in firsts.filter("country_code = 'AA' AND year = 2019").collect()} == {90.0}
