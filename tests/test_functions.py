@@ -121,3 +121,12 @@ def test_line_fields_match_python(spark, lines):
                 assert json.loads(row[f]) == expected[1]
             else:
                 assert row[f] == expected, (line, f)
+
+
+def test_long_texts_parse_without_deep_regex_recursion(spark):
+    """A made-up line with a 200,000-character free-text field and escaped quotes."""
+    note = ('revised \\"estimate\\" ' * 12000)[:200000]
+    line = '{"note":"' + note + '","value":0.0,"b":{"value":1}}'
+    df = spark.createDataFrame([(1, line)], "line_no int, line string")
+    row = parse_lines(df, ["note", "value", "b"], keep=("line_no",)).first()
+    assert row._corrupt_record is None and row.value == "0.0" and len(row.note) > 100000
