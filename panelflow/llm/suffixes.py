@@ -4,15 +4,15 @@ A byte goes if it lies in a string of ``span`` bytes that also starts somewhere
 suffixes of a corpus in one place would carry each byte ``span`` times, so they are sorted where
 repeats can be:
 
-1. Every string of ``span`` bytes chooses an anchor, the piece in it with the smallest hash; equal
-   strings choose equal anchors.  Anchors (about one byte in fifty) are counted over the corpus.
-2. Around an anchor that occurs once nothing repeats.  Where all surroundings of an occurrence
-   equal those of another one, everything there repeats.
+1. Every string of ``span`` bytes has an anchor, the smallest hash of the pieces in it; equal
+   strings have equal anchors.  Consecutive strings with one anchor, about fifty, make a stretch.
+2. A stretch whose anchor occurs once in the corpus holds no repeat.  One that equals another
+   stretch repeats as a whole.
 3. What is left, mostly the edges of repeated passages, goes to suffix arrays, one for all
-   surroundings of an anchor.  They are built in two stages: only suffixes smaller than their
+   stretches of an anchor.  They are built in two stages: only suffixes smaller than their
    successors are sorted directly, the others follow from a scan of the buckets by first byte.
    Neighbours whose common prefix has ``span`` bytes are repeats.
-4. An anchor with too many different surroundings for one task has its strings counted one by one.
+4. An anchor with too many different stretches for one task has its strings counted one by one.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ from panelflow.sources.tables import read_input
 
 SPAN = 200
 ANCHOR = 100
-#: Different surroundings of one anchor that one suffix array takes at most, and bytes sorted at once.
-GROUP = 8_192
-SORT_BYTES = 4_000_000
+#: Different stretches of one anchor that one suffix array takes at most, and bytes sorted at once.
+GROUP = 2_048
+SORT_BYTES = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -54,14 +54,17 @@ def _sliding(reduce, x: np.ndarray, width: int) -> np.ndarray:
     size = 1
     while 2 * size <= width:
         x, size = reduce(x[:-size], x[size:]), 2 * size
-    return reduce(x[:len(x) - (width - size)], x[width - size:]) if width > size else x
+    return reduce(x[:size - width], x[width - size:]) if width > size else x
 
 
-def anchors(data: bytes, span: int = SPAN, anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray]:
-    """Where the anchors of a text start, and their hashes.  A text under ``span`` bytes has none."""
+def stretches(data: bytes, span: int = SPAN, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:
+    """Where the stretches of a text start and end, their anchors, and whether they may repeat in themselves.
+
+    A text under ``span`` bytes has none.
+    """
     n = len(data)
     if n < span:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     up, down = (p[:n] for p in _powers(1 << max(20, n.bit_length())))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * up)])
     hashed = (sums[anchor:] - sums[:-anchor]) * down[:n - anchor + 1]
@@ -69,9 +72,14 @@ def anchors(data: bytes, span: int = SPAN, anchor: int = ANCHOR) -> tuple[np.nda
     hashed ^= hashed >> np.uint64(32)
     width = span - anchor + 1
     least = _sliding(np.minimum, hashed, width)
+    low = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+    high = np.append(low[1:], len(least)) + span - 1
+    # Two pieces with the hash of the anchor in one stretch: it may repeat in itself.
     ends = np.zeros(width - 1, np.uint64)
     at = np.flatnonzero(_sliding(np.maximum, np.concatenate([ends, least, ends]), width) == hashed)
-    return at, hashed[at].view(np.int64)
+    pair = np.flatnonzero(hashed[at[1:]] == hashed[at[:-1]])
+    inner = np.searchsorted(at[pair + 1], high - anchor, "right") > np.searchsorted(at[pair], low)
+    return low, high, least[low].view(np.int64), inner
 
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
@@ -176,8 +184,8 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id"), F.xxhash64(text).alias("digest"), text.alias("text"))
 
 
-def _find_anchors(texts: DataFrame, span: int, anchor: int) -> DataFrame:
-    """Per text its anchors: their starts, hashes, and hashes of all that a string around them can hold."""
+def _find_stretches(texts: DataFrame, span: int, anchor: int) -> DataFrame:
+    """Per text its stretches: their ``low`` and ``high`` ends, anchors, and a hash of their bytes."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         digest = xxhash.xxh3_64_intdigest
@@ -185,27 +193,24 @@ def _find_anchors(texts: DataFrame, span: int, anchor: int) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 data = text.encode("utf-8", "surrogatepass")
-                at, hashed = anchors(data, span, anchor)
-                low = np.maximum(at - span + anchor, 0)
-                around = [digest(data[a:b + span], b - a) for a, b in zip(low.tolist(), at.tolist())]
-                rows.append((at.astype(np.int32), hashed, np.array(around, np.uint64).view(np.int64)))
-            yield batch[KEY].assign(**{c: [r[i] for r in rows] for i, c in enumerate(("at", "hash", "around"))})
-
-    return texts.mapInPandas(found, "doc_id string, digest long, at array<int>, hash array<long>, around array<long>")
+                low, high, hashed, inner = stretches(data, span, anchor)
+                own = [digest(data[a:b]) for a, b in zip(low.tolist(), high.tolist())]
+                rows.append((low.astype(np.int32), high.astype(np.int32), hashed, np.array(own, np.uint64).view(np.int64), inner.astype(bool)))
+            yield batch[KEY].assign(**{c: [r[i] for r in rows] for i, c in enumerate(("low", "high", "anchor", "bytes", "inner"))})
 
+    return texts.mapInPandas(found, "doc_id string, digest long, low array<int>, high array<int>, anchor array<long>, "
+                             "bytes array<long>, inner array<boolean>")
 
-def _cut_pieces(span: int, anchor: int):
-    """A function that cuts out what surrounds the chosen anchors of each text."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, digest, text, chosen in zip(batch["doc_id"], batch["digest"], batch["text"], batch["chosen"]):
+def _cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut the chosen stretches out of each text."""
+    for batch in batches:
+        for i in range(0, len(batch), 200):
+            rows = []
+            for doc_id, digest, text, chosen in batch[[*KEY, "text", "chosen"]][i:i + 200].itertuples(index=False):
                 data = text.encode("utf-8", "surrogatepass")
-                low = [max(0, x["at"] - span + anchor) for x in chosen]
-                yield pd.DataFrame({"hash": [x["hash"] for x in chosen], "often": [x["often"] for x in chosen], "large": [x["large"] for x in chosen],
-                                    "doc_id": doc_id, "digest": digest, "low": low, "piece": [data[a:x["at"] + span] for a, x in zip(low, chosen)]})
-
-    return cut
+                rows += [(x["anchor"], x["often"], x["large"], doc_id, digest, x["low"], data[x["low"]:x["high"]]) for x in chosen]
+            yield pd.DataFrame(rows, columns=["anchor", "often", "large", *KEY, "low", "piece"])
 
 
 def _sort_pieces(span: int):
@@ -228,7 +233,7 @@ def _sort_pieces(span: int):
             size += int(batch["piece"].map(len).sum())
             if size >= SORT_BYTES:
                 rows = pd.concat(held, ignore_index=True)
-                cut = int(rows["hash"].searchsorted(rows["hash"].iloc[-1]))  # the last group may go on
+                cut = int(rows["anchor"].searchsorted(rows["anchor"].iloc[-1]))  # the last group may go on
                 if cut:
                     yield ranges(rows[:cut].reset_index(drop=True))
                 held, size = [rows[cut:]], int(rows["piece"][cut:].map(len).sum())
@@ -239,7 +244,7 @@ def _sort_pieces(span: int):
 
 
 def _count_strings(pieces: DataFrame, span: int) -> DataFrame:
-    """The same ranges for anchors with very many surroundings, by counting every string."""
+    """The same ranges for anchors with very many stretches, by counting every string."""
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         digest = xxhash.xxh3_128_digest
@@ -261,23 +266,23 @@ def _count_strings(pieces: DataFrame, span: int) -> DataFrame:
 def repeated_ranges(docs: DataFrame, span: int = SPAN, anchor: int = ANCHOR, group: int = GROUP) -> DataFrame:
     """Byte ranges ``low`` to ``high`` of each text (``doc_id`` as text, ``digest``) that occur elsewhere; they may overlap."""
     texts = _texts(docs)
-    lists = saved(_find_anchors(texts, span, anchor), "anchors")
-    each = lists.select(*KEY, F.inline(F.arrays_zip("at", "hash", "around")))
-    many = each.groupBy("hash").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b")).where("n > 1")
-    found = saved(each.join(many.select("hash", (F.col("a") == F.col("b")).alias("alike")), "hash"), "repeated-anchors")
+    lists = saved(_find_stretches(texts, span, anchor), "stretches")
+    each = lists.select(*KEY, F.inline(F.arrays_zip("low", "high", "anchor", "bytes", "inner")))
+    many = each.groupBy("anchor").agg(F.count("*").alias("n"), F.min("bytes").alias("a"), F.max("bytes").alias("b"), F.max("inner").alias("inner"))
+    many = many.where("n > 1 OR inner").select("anchor", F.expr("n > 1 AND a = b").alias("alike"))
+    found = saved(each.drop("inner").join(many, "anchor"), "repeated-anchors")
 
     mixed = found.where("NOT alike")
-    kinds = saved(mixed.groupBy("hash", "around").agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "at")).alias("one")), "surroundings")
-    size = kinds.groupBy("hash").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("least = 1")
-    chosen = kinds.join(size, "hash").select("one.*", F.struct("one.at", "hash", (F.col("n") > 1).alias("often"), (F.col("kinds") > group).alias("large")).alias("x"))
-    wanted = chosen.groupBy(*KEY).agg(F.collect_list("x").alias("chosen"))
-    pieces = texts.dropDuplicates(KEY).join(wanted, KEY).mapInPandas(
-        _cut_pieces(span, anchor), "hash long, often boolean, large boolean, doc_id string, digest long, low long, piece binary")
-    pieces = saved(pieces, "pieces")
-    edges = (pieces.where("NOT large").repartition("hash").sortWithinPartitions("hash", *KEY, "low")
+    kinds = saved(mixed.groupBy("anchor", "bytes").agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "low", "high")).alias("one")), "kinds")
+    size = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("least = 1")
+    piece = F.struct("one.low", "one.high", "anchor", (F.col("n") > 1).alias("often"), (F.col("kinds") > group).alias("large"))
+    wanted = kinds.join(size, "anchor").groupBy("one.doc_id", "one.digest").agg(F.collect_list(piece).alias("chosen"))
+    pieces = saved(texts.dropDuplicates(KEY).join(wanted, KEY).mapInPandas(
+        _cut_pieces, "anchor long, often boolean, large boolean, doc_id string, digest long, low long, piece binary"), "pieces")
+    edges = (pieces.where("NOT large").repartition("anchor").sortWithinPartitions("anchor", *KEY, "low")
              .mapInPandas(_sort_pieces(span), "doc_id string, digest long, low long, high long"))
-    same = found.where("alike").select(*KEY, "at").union(mixed.join(kinds.where("n > 1"), ["hash", "around"]).select(*KEY, "at"))
-    whole = same.select(*KEY, F.greatest(F.col("at") - (span - anchor), F.lit(0)).cast("long").alias("low"), (F.col("at") + span).cast("long").alias("high"))
+    whole = found.where("alike").select(*KEY, "low", "high").union(
+        mixed.join(kinds.where("n > 1").select("anchor", "bytes"), ["anchor", "bytes"]).select(*KEY, "low", "high"))
     return whole.union(edges).union(_count_strings(pieces.where("large"), span))
 
 
