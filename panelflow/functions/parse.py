@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # A decimal number with an optional exponent; no thousands separators, no NaN or Infinity.
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Date, time to the minute at least, and offset from UTC.
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 # Schema of the nested {id, value} objects of the source records.
-MEMBER_SCHEMA = "id string, value string"
+MEMBER_SCHEMA = "id: string, value: string"
 
 
 def _col(c) -> Column:
@@ -40,16 +42,18 @@ def strict_double(c) -> Column:
 
 
 def iso_instant(c) -> Column:
-    """The instant an ISO-8601 text with offset denotes; NULL when unreadable."""
-    return F.try_to_timestamp(_col(c))
+    """The instant an ISO-8601 text with date, time and offset denotes; NULL when unreadable."""
+    return F.when(_col(c).rlike(ISO_INSTANT), F.try_to_timestamp(_col(c)))
 
 
 def json_members(c) -> Column:
     """The ``{id, value}`` members of a JSON object text as a struct.
 
-    Missing members, JSON nulls and text that is not JSON give NULL members.
+    Missing members, JSON nulls and text that is not JSON give NULL members.  The text is read
+    as the only element of an array, which makes anything after the object an error.
     """
-    return F.from_json(_col(c), MEMBER_SCHEMA)
+    only = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<struct<{MEMBER_SCHEMA}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(only) == 1, F.get(only, F.lit(0)))
 
 
 def json_object_map(c) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.session import run_dir
-from panelflow.sources.landing import land_json
+from panelflow.sources.landing import land_lines
 from panelflow.sources.pages import explode_records, fetch_audit, retry_duplicates
 from panelflow.sources.tables import read_input
 
@@ -24,30 +24,24 @@ def page_records(spark: SparkSession, folder: str) -> DataFrame:
     return explode_records(api_pages(spark, folder))
 
 
-def landing_records(records: DataFrame, source: str = SOURCE_TAG) -> DataFrame:
-    """Page records shaped as landed JSON records, stamped with their fetch lineage.
+def landing_lines(records: DataFrame, source: str = SOURCE_TAG) -> DataFrame:
+    """Whole page records as JSON lines, each with the stamps of its fetch added.
 
-    ``country`` and ``indicator`` become ``{id, value}`` objects; ``value`` is the
-    number, or the text the source sent instead; ``decimal`` stays text.
+    Every field a record came with is kept, explicit nulls included.
     """
-    stamp = F.date_format(F.col("fetched_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
-    return records.select(
-        F.struct(F.col("country_id").alias("id"), F.col("country_value").alias("value")).alias("country"),
-        "countryiso3code", "date", "decimal",
-        F.struct(F.col("indicator_id").alias("id"), F.col("indicator_value").alias("value")).alias("indicator"),
-        F.coalesce(F.col("value_text"), F.col("value").cast("string")).alias("value"),
-        stamp.alias("_ingestion_timestamp"),
-        F.lit(source).alias("_source"),
-        F.col("indicator_code").alias("_indicator"),
-        F.col("fetch_id").alias("_batch_id"),
-    )
+    stamps = F.struct(
+        F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("_ingestion_timestamp"),
+        F.lit(source).alias("_source"), F.col("indicator_code").alias("_indicator"), F.col("fetch_id").alias("_batch_id"))
+    own = F.when(F.startswith("record", F.lit("{")), F.substring("record", 2, 2**31 - 1)).otherwise("}")
+    own = F.when(own != "}", F.concat(F.lit(","), own)).otherwise(own)
+    return records.select("fetch_id", F.concat(F.rtrim(F.to_json(stamps, {"ignoreNullFields": "false"}), F.lit("}")), own).alias("line"))
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, landing: str) -> DataFrame:
     """Unpack pages, land their records as JSON Lines (one file per fetch), return them."""
-    records = explode_records(pages)
-    land_json(landing_records(records), landing, by="_batch_id")
-    return records
+    records = explode_records(pages, whole=True)
+    land_lines(landing_lines(records), landing, by="fetch_id")
+    return explode_records(pages)
 
 
 def page_fetch_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from panelflow.plans.bronze import FLAGGED_BRONZE_SQL, SILVER_COLUMNS_SQL, VERSI
 from panelflow.operators.refresh import request_rows
 from panelflow.schemas import KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from panelflow.session import run_dir
-from panelflow.sinks.tables import append_table, replace_table
+from panelflow.sinks.buckets import replace_all
+from panelflow.sinks.tables import append_table
 from panelflow.sources.tables import read_input, read_table
 
 
@@ -56,10 +57,10 @@ def reclean_table(spark: SparkSession, silver: DataFrame, out: str, requests_pat
 
     ``out`` must differ from where ``silver`` is read; the new table then replaces it.
     """
-    replace_table(reclean(silver).select(*SILVER_COLUMNS), out)
+    replace_all(reclean(silver).select(*SILVER_COLUMNS), out)
     if requests_path:
         append_table(request_rows(spark, "silver re-clean"), requests_path)
-    return read_table(spark, out, SILVER_SCHEMA)
+    return read_table(spark, out, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def silver_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,10 +105,10 @@ def merge_into(spark: SparkSession, target: DataFrame, source: DataFrame, out: s
     """
     src = source.select(*SILVER_COLUMNS).persist()
     try:
-        replace_table(upsert(target.select(*SILVER_COLUMNS), src, KEY, guard), out)
+        replace_all(upsert(target.select(*SILVER_COLUMNS), src, KEY, guard), out)
     finally:
         src.unpersist()
-    return read_table(spark, out, SILVER_SCHEMA)
+    return read_table(spark, out, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,11 +31,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their tables, stream checkpoints and staged results under it, so that a
-    lost executor never takes state with it.  Only when the setting is absent, as in a
-    local test session, is a private folder chosen and recorded in the session.
+    lost executor never takes state with it.  Only a local session without the setting gets
+    a private folder; on a cluster, where executors could not see it, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="panelflow-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

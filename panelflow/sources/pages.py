@@ -69,10 +69,11 @@ def counted_pages(unpacked: DataFrame) -> DataFrame:
     return ranked.filter((F.col("_n") == 1) & F.col("usable")).drop("_n")
 
 
-def explode_records(pages: DataFrame) -> DataFrame:
+def explode_records(pages: DataFrame, whole: bool = False) -> DataFrame:
     """Records of the counted pages, numbered from 1 within their page, with fetch time.
 
-    ``fetched_at`` is the earliest request of the fetch over all its responses.
+    ``fetched_at`` is the earliest request of the fetch over all its responses.  With
+    ``whole``, a column ``record`` has each record as JSON text with every field it came with.
     """
     unpacked = unpack(pages)
     fetched = pages.groupBy("fetch_id").agg(F.min("requested_at").alias("fetched_at"))
@@ -96,10 +97,12 @@ def explode_records(pages: DataFrame) -> DataFrame:
         .alias("value"),
         F.when(kind == "STRING", F.try_variant_get(rv, "$", "string")).alias("value_text"),
         member("$.decimal").alias("decimal"),
+        *([F.to_json("r").alias("record")] if whole else []),
     )
     return out.join(fetched, "fetch_id").select(
         "fetch_id", "page", "record_no", "indicator_code", "fetched_at", "country_id", "country_value",
-        "countryiso3code", "indicator_id", "indicator_value", "date", "value", "value_text", "decimal")
+        "countryiso3code", "indicator_id", "indicator_value", "date", "value", "value_text", "decimal",
+        *(["record"] if whole else []))
 
 
 def fetch_audit(pages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelflow.functions.order import version_order
 from panelflow.functions.parse import iso_instant
@@ -11,13 +12,16 @@ from panelflow.operators.clean import clean_rows, flag_quality
 from panelflow.operators.merge import upsert
 from panelflow.plans.history import change_feed, load_versions
 from panelflow.schemas import BRONZE_READ_SCHEMA, KEY, SILVER_COLUMNS, SILVER_SCHEMA
+from panelflow.sinks.buckets import (
+    BUCKET, bucketed, put_staged, read_buckets, replace_all, replace_touched, staged, touched_buckets)
 from panelflow.sinks.tables import replace_partitions, replace_table
 from panelflow.sources.tables import read_table, stream_table, table_exists
 from panelflow.streaming import drain
 
-PARTITION = "indicator_code"
 BATCH_COLUMN = "_micro_batch"
 FIRST_ARRIVAL_COLUMNS = (*KEY, "first_loaded", "first_batch_id", "first_value")
+FIRST_ARRIVAL_SCHEMA = ("country_code string, indicator_code string, year int, first_loaded timestamp, "
+                        "first_batch_id string, first_value double")
 CHANGE_SCHEMA = ("country_code string, indicator_code string, year int, loaded_at timestamp, change string, "
                  "old_value double, new_value double, _batch_id string")
 CHANGE_COLUMNS = (*KEY, "loaded_at", "change", "old_value", "new_value", "_batch_id")
@@ -70,19 +74,18 @@ def first_arrival_stream(spark: SparkSession, bronze: str, out: str, checkpoint:
     """Append each observation key to ``out`` once, at its first arrival in bronze.
 
     A micro-batch's new keys are those not yet in ``out``, found with an anti-join on
-    the output's indicator partitions, so a re-run or a restart never appends a key twice.
+    the output's buckets, so a re-run or a restart never appends a key twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         found = first_arrivals(clean_rows(batch))
         if table_exists(session, out):
-            touched = found.select(PARTITION).distinct()
-            seen = read_table(session, out).join(touched, PARTITION, "left_semi").select(*KEY)
+            seen = read_buckets(session, out, FIRST_ARRIVAL_SCHEMA, touched_buckets(found)).select(*KEY)
             found = found.join(seen, list(KEY), "left_anti")
-        found.write.mode("append").partitionBy(PARTITION).parquet(out)
+        bucketed(found).write.mode("append").partitionBy(BUCKET).parquet(out)
 
     _run(stream_table(spark, bronze, BRONZE_READ_SCHEMA, max_files_per_trigger=max_files_per_trigger), write, checkpoint)
-    return read_table(spark, out).select(*FIRST_ARRIVAL_COLUMNS)
+    return read_table(spark, out, T.StructType.fromDDL(FIRST_ARRIVAL_SCHEMA)).select(*FIRST_ARRIVAL_COLUMNS)
 
 
 def held_after(loads: DataFrame) -> DataFrame:
@@ -105,18 +108,17 @@ def change_feed_stream(spark: SparkSession, bronze: str, feed: str, state: str,
     after a failure that followed its state update computes the same changes again.
     ``fail_after_batch`` raises after that micro-batch's writes, to exercise recovery.
     """
-    before = f"{state.rstrip('/')}-before"
+    before, work = f"{state.rstrip('/')}-before", f"{checkpoint.rstrip('/')}-merge"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         loads = load_versions(clean_rows(batch)).withColumn("_held", F.lit(False))
-        touched = loads.select(PARTITION).distinct()
+        touched = touched_buckets(loads)
         image = f"{before}/{BATCH_COLUMN}={batch_id}"
         has_state = table_exists(session, state)
         if not table_exists(session, image):
             if has_state:
-                current = read_table(session, state, SILVER_SCHEMA).select(*SILVER_COLUMNS) \
-                    .join(touched, PARTITION, "left_semi")
+                current = read_buckets(session, state, SILVER_SCHEMA, touched)
                 seeds = current.join(loads.select(*KEY).distinct(), list(KEY), "left_semi")
             else:
                 seeds = session.createDataFrame([], SILVER_SCHEMA)
@@ -127,12 +129,13 @@ def change_feed_stream(spark: SparkSession, bronze: str, feed: str, state: str,
             emitted = change_feed(loads, held="_held").withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
             replace_partitions(emitted, feed, [BATCH_COLUMN])
             after = held_after(loads)
-            if has_state:
-                current = read_table(session, state, SILVER_SCHEMA).select(*SILVER_COLUMNS) \
-                    .join(touched, PARTITION, "left_semi")
-                replace_partitions(upsert(current, after, KEY), state, [PARTITION])
+            if not has_state:
+                replace_all(after, state)
+            elif staged(session, work, batch_id):
+                put_staged(session, state, work, batch_id)
             else:
-                replace_table(after, state, [PARTITION])
+                current = read_buckets(session, state, SILVER_SCHEMA, touched)
+                replace_touched(upsert(current, after, KEY), state, work, batch_id)
         finally:
             loads.unpersist()
         if fail_after_batch is not None and batch_id == fail_after_batch:
@@ -141,4 +144,4 @@ def change_feed_stream(spark: SparkSession, bronze: str, feed: str, state: str,
     _run(stream_table(spark, bronze, BRONZE_READ_SCHEMA, max_files_per_trigger=max_files_per_trigger), write, checkpoint)
     if not table_exists(spark, feed):
         return spark.createDataFrame([], CHANGE_SCHEMA)
-    return read_table(spark, feed).select(*CHANGE_COLUMNS)
+    return read_table(spark, feed, T.StructType.fromDDL(CHANGE_SCHEMA)).select(*CHANGE_COLUMNS)
