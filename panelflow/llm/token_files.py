@@ -37,16 +37,12 @@ def pack_words(ids: np.ndarray) -> np.ndarray:
     ids = np.concatenate([ids.astype(np.uint64), np.zeros(COUNTS[0], np.uint64)])
     selector = np.full(n, len(COUNTS) - 1, np.int8)
     for k in reversed(range(len(COUNTS) - 1)):
-        wide = np.flatnonzero(ids[:n] >> np.uint64(WIDTHS[k]))
-        if len(wide) == n:
+        wide = ids >> np.uint64(WIDTHS[k]) != 0
+        if wide[:n].all():
             break  # narrower ones fit nowhere either
-        # The room up to the next id that is too wide; the end of the block counts as room.
-        room = np.full(n, COUNTS[0])
-        if len(wide):
-            following = np.searchsorted(wide, np.arange(n))
-            inside = following < len(wide)
-            room[inside] = wide[following[inside]] - np.flatnonzero(inside)
-        selector[room >= COUNTS[k]] = k
+        # No id may be too wide up to the count; the end of the block counts as room.
+        before = np.concatenate([[0], np.cumsum(wide, dtype=np.int32)])
+        selector[before[COUNTS[k]:][:n] == before[:n]] = k
     steps, starts, at = np.array(COUNTS)[selector].tolist(), [], 0
     while at < n:
         starts.append(at)
