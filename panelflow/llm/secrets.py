@@ -49,7 +49,7 @@ def _blob(text: Column) -> Column:
 
 
 def find_secrets(texts: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """Scan ``texts`` (``blob``, ``text``, ``kinds`` to look for) and return the findings.
+    """Scan ``texts`` (``blob``, ``text``, ``kinds`` to look for; one row per blob) and return the findings.
 
     ``start`` and ``end`` (exclusive) count characters from 0.  Per rule, matches are the
     leftmost ones that don't overlap; those too short are dropped afterwards.
@@ -87,8 +87,10 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = RULES) ->
     known = read_table(spark, f"{ledger}/scanned", spark.createDataFrame([], SCANNED).schema)
     unseen = saved(pairs.join(known, ["blob", "kind", "version"], "left_anti"), "unseen")
     todo = unseen.groupBy("blob", "path").agg(F.collect_set("kind").alias("kinds"))
-    # The path picks one holder of each content, so copies of a text never meet in one task.
-    find_secrets(versions.join(todo, ["blob", "path"]), rules).write.mode("append").parquet(f"{ledger}/findings")
+    # The path picks one holder of each content, so copies of a text never meet in one task; of
+    # repeated rows, which share the path too, one is read.
+    once = versions.join(todo, ["blob", "path"]).dropDuplicates(["blob", "path"])
+    find_secrets(once, rules).write.mode("append").parquet(f"{ledger}/findings")
     unseen.select("blob", "kind", "version").write.mode("append").parquet(f"{ledger}/scanned")
     rule_versions = " OR ".join(f"(kind = '{r.kind}' AND version = {r.version})" for r in rules)
     return spark.read.schema(FINDINGS).parquet(f"{ledger}/findings").where(rule_versions or "false").distinct()

@@ -77,3 +77,12 @@ def test_no_rows(spark, tmp_path):
     none = rows_of(spark, [])
     assert secrets.scan(none, str(tmp_path / "b")).count() == 0
     assert secrets.redact(none, str(tmp_path / "b")).count() == 0
+
+
+def test_repeated_rows_and_null_ids(spark, tmp_path):
+    text = f"password=hunter22, then token: abcdefgh and {HEX}; api_key=abcdefg."
+    rows = [(1, text)] * 3 + [(None, text + " More.")] * 4 + [(2, "nothing here")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["text"] for r in secrets.redact(docs, str(tmp_path / "c"), mask="#").collect()}
+    masked = "#, then # and #; #"  # a full stop belongs to the value before it
+    assert clean == {masked, masked + " More.", "nothing here"}
