@@ -53,3 +53,27 @@ def test_whole_table_and_no_rows(spark, small):
     found = documents_without_repeats(spark, small).toPandas()
     assert len(found) == docs.count() and 0 < (found["n_removed"] > 0).sum() < len(found) / 2
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_passages_that_start_and_end_inside_sentences(spark):
+    rng = random.Random(9)
+    words = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
+    rows, passages = [], []
+    for k in range(60):
+        passage = words(50)
+        for at in rng.sample(range(50), k % 5):  # none: all of it lies in one sentence
+            passage[at] += "."
+        passages.append(passage)
+        rows += [(i, " ".join(words(rng.randrange(1, 40)) + passage + words(rng.randrange(1, 40)))) for i in (k, 100 + k)]
+    text = dict(rows)
+    got = {r["doc_id"]: r["text"] for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, passage in enumerate(passages):
+        assert got[k] == text[k]
+        left, own = got[100 + k].split(), set(text[100 + k].split()) - set(passage)
+        assert own <= set(left) and len(set(left) & set(passage)) <= 18
+
+
+def test_indentation_is_no_repetition(spark):
+    rows = [(i, f"{' ' * 60}{i}\n{' ' * 60}x{i}") for i in range(3)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == dict(rows)
