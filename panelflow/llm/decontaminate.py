@@ -1,9 +1,9 @@
 """Finding benchmark passages in documents, by a Wu-Manber search for many word windows at once.
 
 Every run of ``n`` consecutive words of a benchmark item is a search string.  A table tells for
-a block of two words how far the search may move on without missing any string, so most of a
-document is never looked at.  Where it may not move, the last and the first block of a string
-select the few strings to compare word by word.
+the hash of a block of two words how far the search may move on without missing any string, so
+most of a document is never looked at.  Where it may not move, the hash of the whole run selects
+the few strings to compare word by word.  All tables are flat arrays.
 """
 
 from __future__ import annotations
@@ -11,19 +11,24 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.sources.tables import read_input
 
 WINDOW = 10
-#: Bytes of benchmark text that one search holds; more is searched for in several passes.
-PASS_BYTES = 64_000_000
+#: Bytes of benchmark text that one search holds; more is searched for in several passes.  The
+#: tables, which every Python worker loads, take about six times as much.
+PASS_BYTES = 32_000_000
 
 #: ASCII letters in lower case, digits and all that is not ASCII make words; the rest parts them.
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
+#: An odd factor for hashes of several words.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 HITS = "n_words long, spans array<struct<from: long, to: long>>, items array<string>"
 
 
@@ -32,51 +37,90 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _run_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each of ``starts``."""
+    out = np.zeros(len(starts), np.uint64)
+    for k in range(length):
+        out = (out ^ hashes[starts + k]) * _BASE
+        out ^= out >> np.uint64(32)
+    return out
+
+
 class WindowSearch:
-    """Search tables for windows of one length."""
-
-    def __init__(self, length: int):
-        self.length = length
-        self.block = min(2, length)
-        self.shift: dict[tuple, int] = {}
-        self.strings: dict[tuple, dict[tuple, dict[tuple, set]]] = {}
-
-    def add(self, window: tuple, item: str | None) -> None:
-        n, b = self.length, self.block
-        for end in range(b, n + 1):
-            part = window[end - b:end]
-            self.shift[part] = min(self.shift.get(part, n), n - end)
-        same_ends = self.strings.setdefault(window[-b:], {}).setdefault(window[:b], {})
-        same_ends.setdefault(window, set()).add(item)
-
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, int, set]]:
-        """Each occurrence, as (first word, word after the last, items)."""
-        n, b, shift, most = self.length, self.block, self.shift.get, self.length - self.block + 1
-        end, last = n, len(words)
-        while end <= last:
-            part = tuple(words[end - b:end])
-            step = shift(part, most)
+    """Search tables for the windows of one length in ``items``, pairs of a name and its words joined by spaces."""
+
+    def __init__(self, length: int, items: list[tuple[str | None, bytes]]):
+        self.length, self.block = length, min(2, length)
+        self.names = [name for name, _ in items]
+        self.text = b" ".join(text for _, text in items) + b" "
+        #: Where each word starts in the text, and the number of each item's first word.
+        self.words = np.append(0, np.flatnonzero(np.frombuffer(self.text, np.uint8) == 32) + 1)
+        self.first = np.cumsum([0] + [text.count(b" ") + 1 for _, text in items])
+        hashes = np.concatenate([word_hashes(text.split()) for _, text in items])
+        inside = np.ones(len(hashes), bool)  # windows don't reach into the next item
+        for k in range(1, length):
+            inside[self.first[1:] - k] = False
+        starts = np.flatnonzero(inside).astype(np.uint32)
+        bits = max(10, int(len(starts)).bit_length() + 3)
+        self.drop = np.uint64(64 - bits)
+        self.shift = np.full(1 << bits, length - self.block + 1, np.uint8 if length < 256 else np.int64)
+        for end in range(self.block, length + 1):  # the smallest step comes last and stays
+            self.shift[_run_hashes(hashes, starts + np.uint32(end - self.block), self.block) >> self.drop] = length - end
+        keys = _run_hashes(hashes, starts, length)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.starts = keys[order], starts[order]
+        self._drop_repeats()
+
+    def _window(self, start: int) -> bytes:
+        return self.text[self.words[start]:self.words[start + self.length] - 1]
+
+    def _drop_repeats(self) -> None:
+        """Keep one of the equal windows of an item."""
+        item = np.searchsorted(self.first, self.starts, "right")
+        again = np.flatnonzero((self.keys[1:] == self.keys[:-1]) & (item[1:] == item[:-1])) + 1
+        again = [i for i in again.tolist() if self._window(self.starts[i]) == self._window(self.starts[i - 1])]
+        self.keys, self.starts = np.delete(self.keys, again), np.delete(self.starts, again)
+
+    def find(self, words: list[bytes], hashes: np.ndarray) -> Iterator[tuple[int, int, set]]:
+        """Each occurrence in ``words`` with their ``hashes``, as (first word, word after the last, items)."""
+        n, last = self.length, len(words)
+        if last < n:
+            return
+        blocks = _run_hashes(hashes, np.arange(last - self.block + 1), self.block)
+        steps = self.shift[blocks >> self.drop].tolist()
+        at, stop, found = n - self.block, len(steps), []
+        while at < stop:
+            step = steps[at]
             if step:
-                end += step
-                continue
-            start = end - n
-            same_ends = self.strings[part].get(tuple(words[start:start + b]))
-            if same_ends:
-                items = same_ends.get(tuple(words[start:end]))
-                if items is not None:
-                    yield start, end, items
-            end += 1
+                at += step
+            else:
+                found.append(at + self.block - n)
+                at += 1
+        starts = np.array(found, np.int64)
+        keys = _run_hashes(hashes, starts, n)
+        low = np.searchsorted(self.keys, keys)
+        known = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == keys)
+        high = np.searchsorted(self.keys, keys[known], "right")
+        for start, a, b in zip(starts[known].tolist(), low[known].tolist(), high.tolist()):
+            window = b" ".join(words[start:start + n])
+            same = [x for x in self.starts[a:b].tolist() if self._window(x) == window]
+            if same:
+                yield start, start + n, {self.names[i - 1] for i in np.searchsorted(self.first, same, "right").tolist()}
 
 
 def search_tables(items: list[tuple[str | None, str | None]], window: int) -> list[WindowSearch]:
     """Tables for all windows of the items, one for each window length."""
-    tables: dict[int, WindowSearch] = {}
+    by_length: dict[int, list[tuple[str | None, bytes]]] = {}
     for item, text in items:
         words = words_of(text or "")
-        n = min(window, len(words))
-        for start in range(len(words) - n + 1 if n else 0):
-            tables.setdefault(n, WindowSearch(n)).add(tuple(words[start:start + n]), item)
-    return list(tables.values())
+        if words:
+            by_length.setdefault(min(window, len(words)), []).append((item, b" ".join(words)))
+    return [WindowSearch(n, some) for n, some in by_length.items()]
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -98,8 +142,9 @@ def _searched(docs: DataFrame, text: Column, tables, into: str, before: str | No
         rows = []
         for text, spans, items in zip(texts, earlier["spans"], earlier["items"]):
             words, found, named = words_of(text), [(x["from"], x["to"]) for x in spans], set(items)
+            hashes = word_hashes(words)
             for table in tables.value:
-                for start, end, who in table.find(words):
+                for start, end, who in table.find(words, hashes):
                     found.append((start, end))
                     named |= who
             rows.append((len(words), [{"from": a, "to": b} for a, b in merged(found)], sorted(named - {None})))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import pytest
 
-from panelflow.llm.decontaminate import contaminated_documents, find_passages, n_hit
+from panelflow.llm.decontaminate import contaminated_documents, find_passages, n_hit, search_tables
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -65,3 +66,18 @@ def test_query_has_one_row_per_document(spark, small):
     found = contaminated_documents(spark, small).toPandas()
     assert len(found) == spark.read.parquet(f"{small}/documents.parquet").count()
     assert found["contaminated"].any() and not found["contaminated"].all()
+
+
+def test_search_tables_stay_small():
+    rng = random.Random(3)
+    items = [(str(i), " ".join(str(rng.randrange(10**5)) for _ in range(150))) for i in range(500)]
+    tracemalloc.start()
+    tables = search_tables(items, 10)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert tables and held < 12 * sum(len(text) for _, text in items)
+
+
+def test_repeated_windows_of_one_item_are_held_once():
+    (table,) = search_tables([("a", "x " * 1000), ("b", "x " * 20)], 10)
+    assert len(table.starts) == 2
