@@ -4,7 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables; its result is written and read again before the next one starts, so a failed stage is
 repeated from there.  All but the last return documents with all their columns.
 
-    spark-submit corpus_pipeline.py <folder of tables> <folder to write the packed windows to>
+    spark-submit corpus_pipeline.py <folder of tables> <folder to write the packed windows to> [<ledger folder>]
+
+With a ledger folder that lasts, later runs scan only new texts for secrets.
 """
 
 from __future__ import annotations
@@ -39,9 +41,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return found.where(F.size(f"{hits}.spans") == 0).select(docs.columns)
 
 
-def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with secrets masked in their texts."""
-    return secrets.redact(docs, run_dir(spark, "secret-ledger"))
+def without_secrets(spark: SparkSession, docs: DataFrame, folder: str, ledger: str | None = None) -> DataFrame:
+    """All documents, with secrets masked in their texts; without a ``ledger`` folder all are scanned."""
+    return secrets.redact(docs, ledger or run_dir(spark, "secret-ledger"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,13 +60,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``."""
+def run(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``folder``; ``ledger`` keeps what was scanned for secrets."""
     docs = read_input(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name.replace(" ", "-"))
+        options = {"ledger": ledger} if stage is without_secrets else {}
+        docs = saved(stage(spark, docs, folder, **options), name.replace(" ", "-"))
     return docs
 
 
 if __name__ == "__main__":
-    run(get_session("corpus-pipeline"), sys.argv[1]).write.parquet(sys.argv[2])
+    run(get_session("corpus-pipeline"), sys.argv[1], *sys.argv[3:4]).write.parquet(sys.argv[2])

@@ -35,3 +35,13 @@ def test_odd_and_empty_tables(spark, odd):
     none = spark.read.parquet(f"{odd}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, odd).count() == 0
+
+
+def test_later_runs_scan_only_new_texts(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("secrets", corpus_pipeline.without_secrets)])
+    ledger = str(tmp_path / "ledger")
+    first = corpus_pipeline.run(spark, odd, ledger)
+    known = spark.read.parquet(f"{ledger}/scanned").count()
+    second = corpus_pipeline.run(spark, odd, ledger)
+    assert known and spark.read.parquet(f"{ledger}/scanned").count() == known
+    assert first.exceptAll(second).count() == 0
