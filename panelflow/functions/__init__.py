@@ -1,16 +1,16 @@
 """Column expressions shared by the operators: parsing, trimming and ordering."""
 
+from panelflow.functions.json_text import json_fields, json_object_map, strict_json
 from panelflow.functions.parse import (
     finite_double,
     iso_instant,
     json_members,
-    json_object_map,
     strict_double,
     strict_int,
 )
 from panelflow.functions.order import version_order
 
 __all__ = [
-    "finite_double", "iso_instant", "json_members", "json_object_map", "strict_double", "strict_int",
+    "finite_double", "iso_instant", "json_fields", "json_members", "json_object_map", "strict_double", "strict_int", "strict_json",
     "version_order",
 ]

@@ -49,22 +49,15 @@ def iso_instant(c) -> Column:
 def json_members(c) -> Column:
     """The ``{id, value}`` members of a JSON object text as a struct.
 
-    Missing members, JSON nulls and text that is not JSON give NULL members.  The text is read
-    as the only element of an array, which makes anything after the object an error.
+    Missing members, JSON nulls and text that is not one JSON object give NULL members.  The text
+    is read as the first of two array elements, the second holding its hash, so that anything
+    after the object is an error.
     """
-    only = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<struct<{MEMBER_SCHEMA}>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(only) == 1, F.get(only, F.lit(0)))
-
-
-def json_object_map(c) -> Column:
-    """A JSON object text as ``map<string,string>`` of its top-level fields.
-
-    Strings come unquoted, numbers exactly as written, nested objects and arrays as
-    compact JSON text, and JSON null as NULL.  Text that is not a valid JSON object
-    (malformed, cut off, an array, NaN, duplicate keys) gives NULL.  The text is parsed
-    once, into a VARIANT.
-    """
-    return F.try_variant_get(F.try_parse_json(_col(c)), "$", "map<string,string>")
+    text = _col(c)
+    check = F.xxhash64(text).cast("string")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"id":"'), check, F.lit('"}]')), f"array<struct<{MEMBER_SCHEMA}>>",
+                       {"allowSingleQuotes": "false"})
+    return F.when(F.get(both, F.lit(1))["id"] == check, F.get(both, F.lit(0)))
 
 
 def variant_kind(v: Column) -> Column:

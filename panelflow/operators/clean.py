@@ -6,7 +6,6 @@ All of it is projection and filtering: no shuffle, one pass, inside whole-stage
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,29 +31,6 @@ def _column_or_null(df: DataFrame, name: str, dtype: str = "string") -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
 
 
-def stamp_batch(df: DataFrame, source: str, indicator: str, batch_id: str | None = None,
-                at: dt.datetime | None = None) -> DataFrame:
-    """Stamp every record of one fetch with its lineage, constant within the fetch.
-
-    ``_ingestion_timestamp`` is the fetch time as ISO-8601 UTC text, ``_batch_id`` one
-    random UUID per fetch (not per row), ``_source`` and ``_indicator`` the given tags.
-    """
-    when = (at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
-    return df.withColumns({
-        "_ingestion_timestamp": F.lit(when.isoformat(timespec="microseconds")),
-        "_source": F.lit(source),
-        "_indicator": F.lit(indicator),
-        "_batch_id": F.lit(batch_id or str(uuid.uuid4())),
-    })
-
-
-def stringify(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn ``columns`` into text: NULL stays NULL (never the text ``'None'``), 0 becomes
-    ``'0'``, and an absent column becomes a typed NULL."""
-    return df.withColumns({c: (F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string"))
-                           for c in columns})
-
-
 def stamp_load(df: DataFrame, source: str, at: dt.datetime | None = None) -> DataFrame:
     """Add the load time (one value per micro-batch unless given) and a constant load tag."""
     loaded = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()

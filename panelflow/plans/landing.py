@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.functions.parse import json_object_map
+from panelflow.functions.json_text import json_object_map
 from panelflow.sources.landing import discover_fields
 from panelflow.sources.tables import read_input
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow.functions.json_text import json_fields, strict_json, with_text_member
+from panelflow.functions.parse import iso_instant
 from panelflow.session import run_dir
-from panelflow.sources.landing import land_lines
-from panelflow.sources.pages import explode_records, fetch_audit, retry_duplicates
+from panelflow.sinks.tables import replace_table
+from panelflow.sources.landing import land_lines, read_record_lines
+from panelflow.sources.pages import (
+    due_requests, explode_records, fetch_audit, record_columns, record_texts, retry_duplicates)
 from panelflow.sources.tables import read_input
 
 # Stamps put on every landed record: the source tag of the API.
@@ -24,24 +28,62 @@ def page_records(spark: SparkSession, folder: str) -> DataFrame:
     return explode_records(api_pages(spark, folder))
 
 
+# What landing adds to a record.
+STAMPS = ("_ingestion_timestamp", "_source", "_indicator", "_batch_id", "_page", "_record_no")
+
+
 def landing_lines(records: DataFrame, source: str = SOURCE_TAG) -> DataFrame:
-    """Whole page records as JSON lines, each with the stamps of its fetch added.
+    """Whole page records as JSON lines, each with the stamps of its fetch before its own members.
 
-    Every field a record came with is kept, explicit nulls included.
+    Every member a record came with is kept as it was written, explicit nulls included; only
+    ``decimal`` always lands, as text or null.
     """
     stamps = F.struct(
         F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("_ingestion_timestamp"),
-        F.lit(source).alias("_source"), F.col("indicator_code").alias("_indicator"), F.col("fetch_id").alias("_batch_id"))
-    own = F.when(F.startswith("record", F.lit("{")), F.substring("record", 2, 2**31 - 1)).otherwise("}")
-    own = F.when(own != "}", F.concat(F.lit(","), own)).otherwise(own)
-    return records.select("fetch_id", F.concat(F.rtrim(F.to_json(stamps, {"ignoreNullFields": "false"}), F.lit("}")), own).alias("line"))
+        F.lit(source).alias("_source"), F.col("indicator_code").alias("_indicator"), F.col("fetch_id").alias("_batch_id"),
+        F.col("page").alias("_page"), F.col("record_no").alias("_record_no"))
+    own = with_text_member(F.when(F.startswith("record", F.lit("{")), F.col("record")).otherwise("{}"), "decimal")
+    line = F.concat(F.rtrim(F.to_json(stamps, {"ignoreNullFields": "false"}), F.lit("}")), F.lit(","), F.substring(own, 2, 2**31 - 1))
+    return records.select("fetch_id", "page", "record_no", line.alias("line"))
+
+
+def landed_records(spark: SparkSession, landing: str) -> DataFrame:
+    """The page records of a landing folder, read back from its files."""
+    parsed = read_record_lines(spark, landing).select(strict_json("line").alias("r"))
+
+    def stamp(name: str, kind: str = "string") -> Column:
+        return F.try_variant_get(F.col("r"), f"$.{name}", kind)
+
+    return parsed.select(
+        stamp("_batch_id").alias("fetch_id"), stamp("_page", "int").alias("page"), stamp("_record_no", "int").alias("record_no"),
+        stamp("_indicator").alias("indicator_code"), iso_instant(stamp("_ingestion_timestamp")).alias("fetched_at"),
+        *record_columns(F.col("r")))
 
 
-def ingest_pages(spark: SparkSession, pages: DataFrame, landing: str) -> DataFrame:
-    """Unpack pages, land their records as JSON Lines (one file per fetch), return them."""
-    records = explode_records(pages, whole=True)
-    land_lines(landing_lines(records), landing, by="fetch_id")
-    return explode_records(pages)
+def landed_fields(spark: SparkSession, landing: str) -> DataFrame:
+    """Every top-level field of every landed record: its text or its number, or neither for a JSON null."""
+    fields = read_record_lines(spark, landing).select(json_fields("line").alias("f"))
+
+    def stamp(name: str) -> Column:
+        return F.col("f")[name]
+
+    return fields.select(
+        stamp("_batch_id")["text"].alias("fetch_id"), stamp("_page")["number"].cast("int").alias("page"),
+        stamp("_record_no")["number"].cast("int").alias("record_no"), F.explode("f").alias("field", "v"),
+    ).where(~F.col("field").isin(*STAMPS)).select(
+        "fetch_id", "page", "record_no", "field", F.col("v.text").alias("text_value"),
+        F.col("v.number").cast("double").alias("number_value"))
+
+
+def ingest_pages(spark: SparkSession, pages: DataFrame, landing: str, incomplete: str | None = None) -> DataFrame:
+    """Land the records of ``pages`` as JSON Lines, one file per fetch, and read them back.
+
+    With ``incomplete``, fetches that lack pages or records are reported in a table there.
+    """
+    land_lines(landing_lines(record_texts(pages)), landing, by="fetch_id", order=("page", "record_no"))
+    if incomplete:
+        replace_table(fetch_audit(pages).where(~F.col("complete")), incomplete)
+    return landed_records(spark, landing)
 
 
 def page_fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,9 +97,21 @@ def page_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Unpack every counted page, land its records as JSON Lines, and return the records."""
-    landing = f"{run_dir(spark, 'ingest-pages')}/landing"
-    return ingest_pages(spark, api_pages(spark, folder), landing)
+    """Land the records of every counted page as JSON Lines and return them as landed."""
+    root = run_dir(spark, "ingest-pages")
+    return ingest_pages(spark, api_pages(spark, folder), f"{root}/landing", f"{root}/incomplete_fetches")
+
+
+def landed_records_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every page record whole and list the fields of what landed."""
+    landing = f"{run_dir(spark, 'landed-records')}/landing"
+    ingest_pages(spark, api_pages(spark, folder), landing)
+    return landed_fields(spark, landing)
+
+
+def unfinished_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The page requests still needed to complete every fetch."""
+    return due_requests(api_pages(spark, folder)).select("fetch_id", "page", "request_url", "failed_responses")
 
 
 # Reference SQL (DuckDB) for the page reports.
@@ -120,6 +174,41 @@ FROM meta m JOIN per_page p USING (fetch_id) LEFT JOIN got g USING (fetch_id)
 GROUP BY m.fetch_id, m.indicator_code, m.pages_expected, m.records_expected, g.records_received
 """
 
+LANDED_RECORDS_ROUNDTRIP_SQL = _USABLE_PAGES_SQL + """
+, recs AS (
+  SELECT fetch_id, page, unnest(CAST(json_extract(j, '$[1]') AS JSON[])) AS rec,
+         generate_subscripts(CAST(json_extract(j, '$[1]') AS JSON[]), 1) AS record_no
+  FROM counted
+), fields AS (
+  SELECT *, json_type(rec, path) AS kind
+  FROM (SELECT *, '$."' || field || '"' AS path
+        FROM (SELECT *, unnest(list_distinct(list_append(json_keys(rec), 'decimal'))) AS field FROM recs))
+)
+SELECT fetch_id, page, CAST(record_no AS INTEGER) AS record_no, field,
+       CASE WHEN kind = 'NULL' THEN NULL
+            WHEN kind = 'VARCHAR' OR field = 'decimal' THEN json_extract_string(rec, path)
+            WHEN kind IN ('OBJECT', 'ARRAY', 'BOOLEAN') THEN CAST(json_extract(rec, path) AS VARCHAR) END AS text_value,
+       CASE WHEN field <> 'decimal' AND kind IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(rec, path) AS DOUBLE) END AS number_value
+FROM fields
+"""
+
+UNFINISHED_FETCH_REQUESTS_SQL = _USABLE_PAGES_SQL + """
+, fetches AS (
+  SELECT p.fetch_id, any_value(p.request_url) AS url,
+         max(CAST(json_extract(p.j, '$[0].pages') AS INTEGER)) FILTER (WHERE u.pick IS NOT NULL) AS expected,
+         coalesce(bool_or(p.http_status = 200 AND CAST(json_extract(p.j, '$[0].total') AS BIGINT) = 0), FALSE) AS empty
+  FROM pages p LEFT JOIN usable u USING (response_id) GROUP BY p.fetch_id
+), due AS (
+  SELECT *, unnest(generate_series(1, coalesce(expected, 1))) AS page FROM fetches WHERE expected IS NOT NULL OR NOT empty
+)
+SELECT d.fetch_id, CAST(d.page AS INTEGER) AS page,
+       regexp_replace(d.url, '([?&]page=)[0-9]+', '\\1' || d.page) AS request_url,
+       (SELECT count(*) FROM api_pages a WHERE a.fetch_id = d.fetch_id AND a.page = d.page) AS failed_responses
+FROM due d
+WHERE expected IS NULL OR NOT EXISTS (SELECT 1 FROM counted c WHERE c.fetch_id = d.fetch_id AND c.page = d.page)
+"""
+
 PAGE_RETRY_DUPLICATES_SQL = """
 SELECT fetch_id, page, count(*) AS responses,
        count(DISTINCT body) + max(CASE WHEN body IS NULL THEN 1 ELSE 0 END) AS distinct_bodies,

@@ -1,27 +1,31 @@
-"""The paged indicator API: unpacking responses and fetching pages on executors.
+"""The paged indicator API: requesting pages until every fetch is complete, and unpacking responses.
 
-A response body is a JSON array ``[metadata, records]``.  It is parsed once into a
-VARIANT; the metadata's ``pages`` and ``total`` and the record array are read from it.
-Live fetching is a Python data source with one input partition per page, so executors
-make the requests in parallel and a failed task re-requests only its own pages.
+A response body is a JSON array ``[metadata, records]``.  The metadata says how many pages its
+fetch has, so what is still due follows from the responses at hand: a request plan is a DataFrame,
+and so are the answers to it.  Rounds of requests go on until nothing is due or every page that is
+has failed often enough; no list of fetches or pages reaches the driver.
 """
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 import sys
+import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from panelflow.functions.json_text import json_element_array, strict_json
 from panelflow.functions.parse import variant_kind
+from panelflow.operators.joins import join_few
+from panelflow.sinks.tables import append_table
 
-# The readers run in executor Python workers; ship this module's code with them, so the
+# Pages are requested in executor Python workers; ship this module's code with them, so the
 # package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,10 +46,9 @@ def unpack(pages: DataFrame) -> DataFrame:
 
     Adds ``pages_announced``, ``total_announced``, ``records`` (array of VARIANT) and
     ``indicator_code``.  A records element that is JSON null, a missing one, an error
-    message instead of the array, and invalid JSON all make the page unusable.
+    message instead of the array, and text that is not one JSON value all make the page unusable.
     """
-    v = F.try_parse_json(F.col("body"))
-    parsed = pages.withColumn("_v", v)
+    parsed = pages.withColumn("_v", strict_json("body"))
     records = F.try_variant_get(F.col("_v"), "$[1]", "array<variant>")
     return parsed.select(
         *pages.columns,
@@ -57,52 +60,60 @@ def unpack(pages: DataFrame) -> DataFrame:
     )
 
 
-def counted_pages(unpacked: DataFrame) -> DataFrame:
-    """One usable response per (fetch, page): the earliest request, then the lowest id.
+def counted_pages(pages: DataFrame) -> DataFrame:
+    """One usable response per (fetch, page), unpacked: the earliest request, then the lowest id.
 
-    Usable rows sort first within their (fetch, page), whose group holds only its
-    retries; filtering after the window keeps the body parsed once, as the filter cannot
-    be pushed below it.
+    Only responses to pages received more than once are compared with each other; a count finds
+    those pages without looking at bodies, and the bodies of all others stay where they are.
     """
-    w = Window.partitionBy("fetch_id", "page").orderBy(F.col("usable").desc(), "requested_at", "response_id")
-    ranked = unpacked.withColumn("_n", F.row_number().over(w))
-    return ranked.filter((F.col("_n") == 1) & F.col("usable")).drop("_n")
+    again = pages.groupBy("fetch_id", "page").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    repeated = unpack(join_few(pages, again, ["fetch_id", "page"], "left_semi")).where("usable")
+    order = Window.partitionBy("fetch_id", "page").orderBy("requested_at", "response_id")
+    spare = repeated.select("response_id", F.row_number().over(order).alias("n")).where("n > 1").select("response_id")
+    return unpack(join_few(pages, spare, ["response_id"], "left_anti")).where("usable")
 
 
-def explode_records(pages: DataFrame, whole: bool = False) -> DataFrame:
-    """Records of the counted pages, numbered from 1 within their page, with fetch time.
+def with_fetch_time(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """``pages`` with ``fetched_at``, the earliest request of their fetch among all ``responses``."""
+    return join_few(pages, responses.groupBy("fetch_id").agg(F.min("requested_at").alias("fetched_at")), ["fetch_id"])
 
-    ``fetched_at`` is the earliest request of the fetch over all its responses.  With
-    ``whole``, a column ``record`` has each record as JSON text with every field it came with.
-    """
-    unpacked = unpack(pages)
-    fetched = pages.groupBy("fetch_id").agg(F.min("requested_at").alias("fetched_at"))
-    counted = counted_pages(unpacked)
-    recs = counted.select("fetch_id", "page", "indicator_code", F.posexplode("records").alias("pos", "r"))
-    rv = F.try_variant_get(F.col("r"), "$.value", "variant")
+
+def record_columns(r: Column) -> list[Column]:
+    """The columns of a page record, given as a VARIANT."""
+    value = F.try_variant_get(r, "$.value", "variant")
+    kind = variant_kind(value)
 
     def member(path: str) -> Column:
-        return F.try_variant_get(F.col("r"), path, "string")
+        return F.try_variant_get(r, path, "string")
 
-    kind = variant_kind(rv)
-    out = recs.select(
-        "fetch_id", "page", (F.col("pos") + 1).cast("int").alias("record_no"), "indicator_code",
+    return [
         member("$.country.id").alias("country_id"),
         member("$.country.value").alias("country_value"),
         member("$.countryiso3code").alias("countryiso3code"),
         member("$.indicator.id").alias("indicator_id"),
         member("$.indicator.value").alias("indicator_value"),
         member("$.date").alias("date"),
-        F.when(kind.isin(*NUMERIC_KINDS) | kind.startswith("DECIMAL"), F.try_variant_get(rv, "$", "double"))
+        F.when(kind.isin(*NUMERIC_KINDS) | kind.startswith("DECIMAL"), F.try_variant_get(value, "$", "double"))
         .alias("value"),
-        F.when(kind == "STRING", F.try_variant_get(rv, "$", "string")).alias("value_text"),
+        F.when(kind == "STRING", F.try_variant_get(value, "$", "string")).alias("value_text"),
         member("$.decimal").alias("decimal"),
-        *([F.to_json("r").alias("record")] if whole else []),
-    )
-    return out.join(fetched, "fetch_id").select(
-        "fetch_id", "page", "record_no", "indicator_code", "fetched_at", "country_id", "country_value",
-        "countryiso3code", "indicator_id", "indicator_value", "date", "value", "value_text", "decimal",
-        *(["record"] if whole else []))
+    ]
+
+
+def explode_records(pages: DataFrame) -> DataFrame:
+    """Records of the counted pages, numbered from 1 within their page, with fetch time."""
+    recs = with_fetch_time(counted_pages(pages), pages).select(
+        "fetch_id", "page", "indicator_code", "fetched_at", F.posexplode("records").alias("pos", "r"))
+    return recs.select("fetch_id", "page", (F.col("pos") + 1).cast("int").alias("record_no"), "indicator_code",
+                       "fetched_at", *record_columns(F.col("r")))
+
+
+def record_texts(pages: DataFrame) -> DataFrame:
+    """Records of the counted pages as compact JSON texts: every member they came with, in its
+    order, with numbers as they were written."""
+    recs = with_fetch_time(counted_pages(pages).drop("records"), pages).select(
+        "fetch_id", "page", "indicator_code", "fetched_at", F.posexplode(json_element_array("body", 1)).alias("pos", "record"))
+    return recs.withColumn("record_no", (F.col("pos") + 1).cast("int")).drop("pos")
 
 
 def fetch_audit(pages: DataFrame) -> DataFrame:
@@ -162,11 +173,47 @@ def retry_duplicates(pages: DataFrame) -> DataFrame:
         "fetch_id", "page", "responses", "distinct_bodies", "statuses", "first_at", "last_at")
 
 
-# A fetch function takes a URL and a timeout in seconds and returns (status, body).
-Fetch = Callable[[str, float], tuple[int, str]]
+def page_results(pages: DataFrame) -> DataFrame:
+    """Per (fetch, page) requested: responses, whether one is usable, and what its metadata says."""
+    unpacked = unpack(pages)
+    usable = F.col("usable")
+    return unpacked.groupBy("fetch_id", "page").agg(
+        F.min("request_url").alias("request_url"), F.min("per_page").alias("per_page"),
+        F.count(F.lit(1)).alias("responses"), F.bool_or(usable).alias("ok"),
+        F.max(F.when(usable, F.col("pages_announced"))).alias("pages"),
+        F.bool_or((F.col("http_status") == 200) & (F.col("total_announced") == 0)).alias("empty"))
+
 
+def due_requests(pages: DataFrame) -> DataFrame:
+    """The requests still needed to complete every fetch of ``pages``.
 
-def http_fetch(url: str, timeout: float) -> tuple[int, str]:
+    A page is due if its fetch announces it and no response to it is usable, be it that all
+    failed or that it was never requested.  A fetch that has not told its number of pages needs
+    page 1, unless it said that it holds no records.  ``failed_responses`` counts the responses
+    to that page so far.
+    """
+    results = page_results(pages)
+    fetches = results.groupBy("fetch_id").agg(
+        F.max("pages").alias("pages"), F.coalesce(F.bool_or("empty"), F.lit(False)).alias("empty"),
+        F.min("request_url").alias("request_url"), F.min("per_page").alias("per_page"))
+    known = F.col("pages").isNotNull()
+    announced = fetches.where((known & (F.col("pages") > 0)) | (~known & ~F.col("empty"))).select(
+        "fetch_id", "request_url", "per_page", (~known).alias("unknown"),
+        F.explode(F.sequence(F.lit(1), F.coalesce("pages", F.lit(1)))).alias("page"))
+    asked = results.select("fetch_id", "page", "responses", "ok")
+    due = announced.join(asked, ["fetch_id", "page"], "left").where(F.col("unknown") | ~F.coalesce("ok", F.lit(False)))
+    url, number = F.col("request_url"), F.col("page").cast("string")
+    with_page = F.when(url.rlike("[?&]page="), F.regexp_replace(url, F.lit("([?&]page=)[^&#]*"), F.concat(F.lit("$1"), number))) \
+        .otherwise(F.concat(url, F.when(F.contains(url, F.lit("?")), "&page=").otherwise("?page="), number))
+    return due.select("fetch_id", "page", "per_page", with_page.alias("request_url"),
+                      F.coalesce("responses", F.lit(0)).alias("failed_responses"))
+
+
+# Answers a DataFrame of requests with one of responses (``RESPONSE_SCHEMA``).
+Source = Callable[[DataFrame], DataFrame]
+
+
+def http_get(url: str, timeout: float) -> tuple[int, str]:
     """GET ``url``; HTTP errors are returned as their status and body, not raised."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
@@ -175,116 +222,66 @@ def http_fetch(url: str, timeout: float) -> tuple[int, str]:
         return err.code, err.read().decode("utf-8", "replace")
 
 
-def page_url(base: str, indicator: str, page: int, per_page: int) -> str:
-    """The request URL of one page of an indicator."""
-    query = urllib.parse.urlencode({"format": "json", "per_page": per_page, "page": page})
-    return f"{base.rstrip('/')}/indicator/{indicator}?{query}"
-
-
-class PageRequest(InputPartition):
-    """One page of one fetch."""
-
-    def __init__(self, fetch_id: str, url: str, page: int, per_page: int):
-        super().__init__(url)
-        self.fetch_id, self.url, self.page, self.per_page = fetch_id, url, page, per_page
-
-
-class PagedApiReader(DataSourceReader):
-    """Reads one response per input partition; request errors become status 599 rows."""
-
-    def __init__(self, requests: Sequence[tuple[str, str, int, int]], fetch: Fetch, timeout: float):
-        self.requests, self.fetch, self.timeout = list(requests), fetch, timeout
+def http_source(timeout: float = 30.0, get: Callable[[str, float], tuple[int, str]] = http_get,
+                connections: int = 64) -> Source:
+    """A source that requests pages over HTTP from the executors, over so many tasks.
 
-    def partitions(self):
-        return [PageRequest(*r) for r in self.requests]
-
-    def read(self, partition: PageRequest) -> Iterator[tuple]:
-        import datetime as dt
-        at = dt.datetime.now(dt.timezone.utc)
-        try:
-            status, body = self.fetch(partition.url, self.timeout)
-        except OSError as err:
-            status, body = 599, f"request failed: {err}"
-        yield (partition.fetch_id, partition.url, partition.page, partition.per_page, at, status, body)
-
-
-class PagedApiSource(DataSource):
-    """Responses of a list of page requests, one input partition per page.
-
-    Options: ``requests``, a JSON list of ``[fetch_id, url, page, per_page]``, and
-    ``timeout`` in seconds.  Requests go out over HTTP from the executors.
+    A request without an answer becomes a response with status 599.
     """
-
-    @classmethod
-    def name(cls) -> str:
-        return "panelflow_pages"
-
-    def schema(self) -> str:
-        return RESPONSE_SCHEMA
-
-    def reader(self, schema) -> DataSourceReader:
-        requests = [tuple(r) for r in json.loads(self.options["requests"])]
-        return PagedApiReader(requests, http_fetch, float(self.options.get("timeout", 30)))
-
-
-def read_pages(spark: SparkSession, requests: Sequence[tuple[str, str, int, int]], fetch: Fetch | None = None,
-               timeout: float = 30.0) -> DataFrame:
-    """Responses to ``(fetch_id, url, page, per_page)`` requests, fetched on executors.
-
-    ``fetch`` replaces the HTTP client, for instance to replay recorded responses; it
-    travels to the executors with the reader.
-    """
-    options = {"requests": json.dumps([list(r) for r in requests]), "timeout": str(timeout)}
-    if fetch is None:
-        spark.dataSource.register(PagedApiSource)
-        return _with_response_id(spark.read.format(PagedApiSource.name()).options(**options).load())
-
-    class InjectedSource(PagedApiSource):
-        @classmethod
-        def name(cls) -> str:
-            return "panelflow_pages_injected"
-
-        def reader(self, schema) -> DataSourceReader:
-            reqs = [tuple(r) for r in json.loads(self.options["requests"])]
-            return PagedApiReader(reqs, fetch, float(self.options.get("timeout", 30)))
-
-    spark.dataSource.register(InjectedSource)
-    return _with_response_id(spark.read.format(InjectedSource.name()).options(**options).load())
-
-
-def _with_response_id(responses: DataFrame) -> DataFrame:
-    """Responses in the landed layout, each with an id derived from what identifies it."""
-    rid = F.xxhash64("fetch_id", "request_url", "requested_at").alias("response_id")
-    return responses.select(rid, "fetch_id", "request_url", "page", "per_page", "requested_at", "http_status", "body")
-
-
-def fetch_all_pages(spark: SparkSession, base: str, indicators: Sequence[str], fetch_ids: Sequence[str],
-                    raw_path: str, per_page: int = 1000, fetch: Fetch | None = None, timeout: float = 30.0,
-                    max_pages: int | None = None) -> DataFrame:
-    """Fetch every page of each indicator and land the raw responses at ``raw_path``.
-
-    Page 1 of all indicators is fetched in one parallel job and landed; its metadata
-    says how many pages follow, and those are fetched in a second job and appended.
-    Responses are landed before any other use, so a retried task or a second action
-    never re-requests a page, and only page counts reach the driver.  ``max_pages``
-    caps the pages per indicator (1 reproduces a single-page pull).  Returns every
-    landed response, usable or not.
+    def respond(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                at = dt.datetime.now(dt.timezone.utc)
+                try:
+                    status, body = get(r.request_url, timeout)
+                except OSError as err:
+                    status, body = 599, f"request failed: {err}"
+                yield pd.DataFrame([(r.fetch_id, r.request_url, r.page, r.per_page, at, status, body)],
+                                   columns=[c.split()[0] for c in RESPONSE_SCHEMA.split(", ")])
+
+    return lambda requests: (requests.select("fetch_id", "request_url", "page", "per_page")
+                             .repartition(connections).mapInPandas(respond, RESPONSE_SCHEMA))
+
+
+def first_requests(fetches: DataFrame, base: str, per_page: int = 1000) -> DataFrame:
+    """Requests for page 1 of each of ``fetches`` (``fetch_id``, ``indicator_code``)."""
+    query = urllib.parse.urlencode({"format": "json", "per_page": per_page, "page": 1})
+    url = F.concat(F.lit(f"{base.rstrip('/')}/indicator/"), F.col("indicator_code"), F.lit(f"?{query}"))
+    return fetches.select("fetch_id", url.alias("request_url"), F.lit(1).alias("page"), F.lit(per_page).alias("per_page"),
+                          F.lit(0).cast("long").alias("failed_responses"))
+
+
+class IncompleteFetch(RuntimeError):
+    """Pages are still missing after the last attempt."""
+
+
+def fetch_pages(requests: DataFrame, responses: str, source: Source, attempts: int = 3,
+                incomplete: str = "raise") -> tuple[DataFrame, DataFrame]:
+    """Request pages in rounds until every fetch is complete, keeping all responses at ``responses``.
+
+    A failed page is requested up to ``attempts`` times, page 1 included.  Responses are written
+    before any other use, so nothing is requested again to compute a result, and a run that
+    stopped goes on with what its table lacks.  If pages still fail, ``incomplete="raise"`` raises
+    :class:`IncompleteFetch`, and ``"report"`` goes on.  Returns the responses of complete
+    fetches, and the fetches given up with their failing pages.
     """
-    firsts = [(fid, page_url(base, ind, 1, per_page), 1, per_page) for ind, fid in zip(indicators, fetch_ids)]
-    read_pages(spark, firsts, fetch, timeout).write.mode("append").parquet(raw_path)
-    landed = spark.read.parquet(raw_path)
-    wanted = set(fetch_ids)
-    announced = (unpack(landed).filter(F.col("page") == 1).select("fetch_id", "indicator_code", "pages_announced")
-                 .collect())
-    rest = []
-    for row in announced:
-        if row.fetch_id not in wanted:
-            continue
-        pages = row.pages_announced or 1
-        if max_pages:
-            pages = min(pages, max_pages)
-        rest += [(row.fetch_id, page_url(base, row.indicator_code, p, per_page), p, per_page)
-                 for p in range(2, pages + 1)]
-    if rest:
-        read_pages(spark, rest, fetch, timeout).write.mode("append").parquet(raw_path)
-    return spark.read.parquet(raw_path)
+    spark = requests.sparkSession
+
+    def ask(some: DataFrame) -> None:
+        got = source(some)
+        rid = F.xxhash64("fetch_id", "request_url", "requested_at").alias("response_id")
+        append_table(got.select(rid, *got.columns), responses)
+
+    ask(requests)
+    while True:
+        all_responses = spark.read.parquet(responses)
+        due = due_requests(all_responses)
+        again = due.where(F.col("failed_responses") < attempts)
+        if again.isEmpty():
+            break
+        ask(again)
+    given_up = due.groupBy("fetch_id").agg(F.array_sort(F.collect_list("page")).alias("failing_pages"))
+    if incomplete == "raise" and (some := given_up.take(3)):
+        raise IncompleteFetch(f"{given_up.count()} fetches stay incomplete, such as "
+                              + ", ".join(f"{r.fetch_id} (pages {r.failing_pages[:5]})" for r in some))
+    return join_few(all_responses, given_up.select("fetch_id"), ["fetch_id"], "left_anti"), given_up

@@ -9,7 +9,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from panelflow.functions.parse import strict_double, strict_int
+from panelflow.functions.parse import json_members, strict_double, strict_int
 from panelflow.sources.landing import parse_lines
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
@@ -64,7 +64,6 @@ def py_fields(line):
         return None
     if not isinstance(obj, dict):
         return None
-    plain = json.loads(line)
     out = {}
     for k, v in obj.items():
         if v is None:
@@ -76,10 +75,17 @@ def py_fields(line):
         elif isinstance(v, bool):
             out[k] = "true" if v else "false"
         else:
-            out[k] = ("json", plain[k])
+            out[k] = ("json", v)
     return out
 
 
+def compact(value):
+    """JSON text without spaces, numbers as written."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k)}:{compact(v)}" for k, v in value.items()) + "}"
+    return str(value) if isinstance(value, Literal) else json.dumps(value, ensure_ascii=False)
+
+
 scalars = st.one_of(st.none(), st.booleans(), st.integers(-10 ** 6, 10 ** 6),
                     st.sampled_from(["0.0", "2.50", "-1.25", "10.0", "3"]).map(Literal),
                     st.text(alphabet="ab é\"\\/", max_size=5))
@@ -99,7 +105,7 @@ def render_record(rec):
     return "{" + ",".join(f"{json.dumps(k)}:{render(v)}" for k, v in rec.items()) + "}"
 
 
-bad_lines = st.sampled_from(["{bad", '{"a":NaN}', '{"a":1,"a":2}', "[1,2]", '"text"', "", '{"a":1', "{'a':1}"])
+bad_lines = st.sampled_from(["{bad", '{"a":1} 2', '{"a":1}]', '{"a":1}}', '{"a":1}],[', '{"a":007}', '{"a":NaN}', '{"a":1,"a":2}', "[1,2]", '"text"', "", '{"a":1', "{'a':1}"])
 
 
 @SETTINGS
@@ -118,7 +124,7 @@ def test_line_fields_match_python(spark, lines):
         for f in fields:
             expected = want.get(f)
             if isinstance(expected, tuple):
-                assert json.loads(row[f]) == expected[1]
+                assert row[f] == compact(expected[1])
             else:
                 assert row[f] == expected, (line, f)
 
@@ -130,3 +136,16 @@ def test_long_texts_parse_without_deep_regex_recursion(spark):
     df = spark.createDataFrame([(1, line)], "line_no int, line string")
     row = parse_lines(df, ["note", "value", "b"], keep=("line_no",)).first()
     assert row._corrupt_record is None and row.value == "0.0" and len(row.note) > 100000
+
+
+def test_numbers_keep_their_text_at_any_depth(spark):
+    deep = '{"x":' * 30 + "[1.10,-0.0,2E+3]" + "}" * 30
+    df = spark.createDataFrame([(1, f'{{"a": {deep}, "b" : 10.00 }}')], "line_no int, line string")
+    row = parse_lines(df, ["a", "b"], keep=("line_no",)).first()
+    assert (row.a, row.b) == (deep, "10.00")
+
+
+def test_members_need_one_whole_object(spark):
+    texts = ['{"id":"US","value":" x "}', '{"id":"US"}]junk', '{"id":"US"} junk', '{"id":"US"},{"id":"DE"}', "", None, "[]", '{"id":1}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(json_members("t")["id"]).collect()] == ["US", None, None, None, None, None, None, "1"]

@@ -9,7 +9,10 @@ from tests.conftest import duck, scale_folder
 from tests.frames import assert_same
 
 CASES = [
-    ("ingest_pages_to_landing", pages.page_records, pages.INGEST_PAGES_TO_LANDING_SQL),
+    ("page_records", pages.page_records, pages.INGEST_PAGES_TO_LANDING_SQL),
+    ("landed_records", pages.ingest_pages_to_landing, pages.INGEST_PAGES_TO_LANDING_SQL),
+    ("landed_records_roundtrip", pages.landed_records_roundtrip, pages.LANDED_RECORDS_ROUNDTRIP_SQL),
+    ("unfinished_fetch_requests", pages.unfinished_fetch_requests, pages.UNFINISHED_FETCH_REQUESTS_SQL),
     ("page_fetch_audit", pages.page_fetch_audit, pages.PAGE_FETCH_AUDIT_SQL),
     ("page_retry_duplicates", pages.page_retry_duplicates, pages.PAGE_RETRY_DUPLICATES_SQL),
     ("landing_inventory", landing.landing_inventory, landing.LANDING_INVENTORY_SQL),

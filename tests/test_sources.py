@@ -8,87 +8,84 @@ import os
 import tempfile
 import urllib.parse
 
-from pyspark.sql import functions as F
+import pytest
 
-from panelflow.operators.clean import stamp_batch, stamp_load, stringify
+from panelflow.operators.clean import stamp_load
+from panelflow.plans.pages import ingest_pages, landed_fields
 from panelflow.sinks.tables import ensure_typed_table
-from panelflow.sources.landing import land_json, landed_files, read_lines
-from panelflow.sources.pages import explode_records, fetch_all_pages, fetch_audit
+from panelflow.sources.landing import landed_files, read_lines
+from panelflow.sources.pages import (
+    RESPONSE_SCHEMA, IncompleteFetch, due_requests, explode_records, fetch_audit, fetch_pages, first_requests, http_source)
 from panelflow.sources.tables import read_table
 
 
-def made_up_api(calls_dir: str):
-    """A stand-in for the paged API (made up for the test): 3 pages of 2 records per
-    indicator, except indicator 'SHORT', which has 1 page; every call leaves a file."""
-    def fetch(url: str, timeout: float):
-        import os as _os
-        import uuid as _uuid
-        q = urllib.parse.parse_qs(urllib.parse.urlparse(url).query)
-        page = int(q["page"][0])
+def made_up_api(calls: str, failing: dict[tuple[str, int], int]):
+    """A stand-in for the paged API (made up for the test): 3 pages of 2 records per indicator, except
+    indicator 'SHORT', which has 1 page.  Every call leaves a file; ``failing`` says how often a page fails."""
+    def get(url: str, timeout: float):
+        page = int(urllib.parse.parse_qs(urllib.parse.urlparse(url).query)["page"][0])
         indicator = url.split("/indicator/")[1].split("?")[0]
+        before = [x for x in os.listdir(calls) if x.startswith(f"{indicator}-{page}-")]
+        open(os.path.join(calls, f"{indicator}-{page}-{len(before)}"), "w").close()
+        if len(before) < failing.get((indicator, page), 0):
+            raise OSError("no answer")
         pages = 1 if indicator == "SHORT" else 3
-        open(_os.path.join(calls_dir, _uuid.uuid4().hex), "w").write(url)
         recs = [{"country": {"id": f"C{page}{i}", "value": "Name"}, "countryiso3code": "CCC",
                  "indicator": {"id": indicator, "value": "Made up"}, "date": "2020", "value": 1.5 * i,
                  "decimal": 0} for i in range(2)]
         return 200, json.dumps([{"page": page, "pages": pages, "total": 2 * pages}, recs])
-    return fetch
-
-
-def test_every_announced_page_is_fetched_once(spark):
-    root = tempfile.mkdtemp(prefix="panelflow-api-")
-    calls = os.path.join(root, "calls")
-    os.makedirs(calls)
-    raw = os.path.join(root, "raw")
-    landed = fetch_all_pages(spark, "http://api.invalid/v2/country/all", ["IND", "SHORT"], ["f1", "f2"], raw,
-                             per_page=2, fetch=made_up_api(calls))
-    assert landed.count() == 4
-    landed.collect()
-    assert len(os.listdir(calls)) == 4
-    records = explode_records(landed)
-    assert records.count() == 8
-    assert {r.decimal for r in records.collect()} == {"0"}
-    audit = {r.fetch_id: r.complete for r in fetch_audit(landed).collect()}
-    assert audit == {"f1": True, "f2": True}
-
-
-def test_max_pages_reproduces_a_single_page_pull(spark):
-    root = tempfile.mkdtemp(prefix="panelflow-api-")
-    os.makedirs(os.path.join(root, "calls"))
-    landed = fetch_all_pages(spark, "http://api.invalid/v2", ["IND"], ["f1"], os.path.join(root, "raw"),
-                             per_page=2, fetch=made_up_api(os.path.join(root, "calls")), max_pages=1)
-    audit = fetch_audit(landed).first()
-    assert landed.count() == 1 and audit.complete is False and audit.pages_expected == 3
-
-
-def test_landing_keeps_explicit_nulls_one_file_per_batch(spark):
-    folder = tempfile.mkdtemp(prefix="panelflow-land-")
-    df = spark.createDataFrame([("b1", None, "x"), ("b1", "2", "y"), ("b2", None, "z")],
-                               "_batch_id string, decimal string, value string")
-    land_json(df, folder)
-    files = [r.path for r in landed_files(spark, folder).collect() if r.path.endswith(".json")]
-    assert len(files) == 2
-    lines = read_lines(spark, folder).collect()
-    assert len(lines) == 3
-    assert all('"decimal":null' in r.line or '"decimal":"2"' in r.line for r in lines)
-    assert sorted(r.line_no for r in lines) == [1, 1, 2]
-
-
-def test_batch_stamps_are_constant_and_utc(spark):
-    at = dt.datetime(2024, 5, 6, 7, 8, 9, 123456, tzinfo=dt.timezone.utc)
-    df = stamp_batch(spark.range(3), "api", "I1", at=at)
-    rows = df.select("_ingestion_timestamp", "_batch_id", "_source", "_indicator").distinct().collect()
-    assert len(rows) == 1
-    assert rows[0]._ingestion_timestamp == "2024-05-06T07:08:09.123456+00:00"
-    assert len(rows[0]._batch_id) == 36
+    return get
+
+
+@pytest.fixture
+def fetch(spark, tmp_path):
+    """Fetch three made-up indicators from a source that fails as told."""
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    fetches = spark.createDataFrame([("f1", "IND"), ("f2", "SHORT"), ("f3", "BAD")], "fetch_id string, indicator_code string")
+
+    def run(failing, **options):
+        source = http_source(get=made_up_api(str(calls), failing), connections=2)
+        done, given_up = fetch_pages(first_requests(fetches, "http://api.invalid/v2", per_page=2), f"{tmp_path}/raw", source, **options)
+        return done, given_up, sorted(os.listdir(calls))
+    return run
+
+
+def test_every_announced_page_is_fetched_once(fetch):
+    done, given_up, calls = fetch({})
+    assert done.count() == 7 == len(calls) and given_up.count() == 0
+    records = explode_records(done).collect()
+    assert len(records) == 14 and {r.decimal for r in records} == {"0"}
+    assert {r.complete for r in fetch_audit(done).collect()} == {True}
 
 
-def test_stringify_keeps_null_and_zero(spark):
-    df = spark.createDataFrame([(0,), (None,), (12,)], "decimal int")
-    got = [r.decimal for r in stringify(df, ["decimal", "missing"]).orderBy(F.col("decimal").asc_nulls_first())
-           .collect()]
-    assert got == [None, "0", "12"]
-    assert "missing" in stringify(df, ["missing"]).columns
+def test_failed_pages_are_requested_again(fetch):
+    done, given_up, calls = fetch({("IND", 1): 1, ("IND", 3): 2, ("SHORT", 1): 2})
+    assert given_up.count() == 0 and {r.complete for r in fetch_audit(done).collect()} == {True}
+    assert len(calls) == 7 + 5
+
+
+def test_a_fetch_that_stays_incomplete(fetch):
+    always = {("BAD", 2): 99, ("BAD", 3): 99}
+    with pytest.raises(IncompleteFetch, match=r"f3 \(pages \[2, 3\]\)"):
+        fetch(always)
+    done, given_up, calls = fetch(always, incomplete="report")
+    assert {r.fetch_id for r in done.collect()} == {"f1", "f2"}
+    assert [tuple(r) for r in given_up.collect()] == [("f3", [2, 3])]
+
+
+def test_due_requests(spark):
+    """Made-up responses: a page that failed, one never requested, a fetch without records, one that told nothing."""
+    def page(fetch, page, body, status=200):
+        return (fetch, f"http://api.invalid/indicator/I?page={page}&per_page=5", page, 5, status, body)
+
+    meta = lambda pages, total: json.dumps([{"pages": pages, "total": total}, [{}] if total else None])
+    rows = [page("a", 1, meta(3, 11)), page("a", 2, "<html>", 503), page("a", 2, meta(3, 11) + " junk"),
+            page("b", 1, meta(0, 0)), page("c", 1, "<html>", 500), page("d", 2, meta(2, 6)), page("e", 1, meta(1, 1))]
+    pages = spark.createDataFrame(rows, "fetch_id string, request_url string, page int, per_page int, http_status int, body string")
+    due = due_requests(pages).orderBy("fetch_id", "page").collect()
+    assert [(r.fetch_id, r.page, r.failed_responses) for r in due] == [("a", 2, 2), ("a", 3, 0), ("c", 1, 1), ("d", 1, 0)]
+    assert all(r.request_url == f"http://api.invalid/indicator/I?page={r.page}&per_page=5" for r in due)
 
 
 def test_load_stamp(spark):
@@ -106,47 +103,26 @@ def test_typed_table_created_once_and_kept(spark):
     assert read_table(spark, path).count() == 1
 
 
-def test_landed_records_round_trip(spark):
-    """Records landed as JSON Lines and read back match the page records field for field."""
-    from panelflow.plans.pages import api_pages, ingest_pages
-    from panelflow.sources.landing import parse_lines
-    from tests.conftest import scale_folder
-
-    landing = os.path.join(tempfile.mkdtemp(prefix="panelflow-land-"), "landing")
-    records = ingest_pages(spark, api_pages(spark, scale_folder("sf0.001")), landing)
-    fields = ["country", "countryiso3code", "date", "decimal", "indicator", "value",
-              "_batch_id", "_indicator", "_ingestion_timestamp", "_source"]
-    back = parse_lines(read_lines(spark, landing), fields)
-    assert back.filter(F.col("_corrupt_record").isNotNull()).count() == 0
-    got = back.select(
-        F.get_json_object("country", "$.id").alias("country_id"),
-        F.get_json_object("country", "$.value").alias("country_value"),
-        "countryiso3code", "date", "decimal",
-        F.get_json_object("indicator", "$.id").alias("indicator_id"),
-        F.get_json_object("indicator", "$.value").alias("indicator_value"),
-        F.col("value").alias("value_text_or_number"),
-        F.col("_batch_id").alias("fetch_id"), F.col("_indicator").alias("indicator_code"),
-        F.to_timestamp("_ingestion_timestamp").alias("fetched_at"))
-    want = records.select(
-        "country_id", "country_value", "countryiso3code", "date", "decimal", "indicator_id", "indicator_value",
-        F.coalesce("value_text", F.col("value").cast("string")).alias("value_text_or_number"),
-        "fetch_id", "indicator_code", "fetched_at")
-
-    def norm(df):
-        return sorted((tuple(r) for r in df.collect()), key=repr)
-
-    got_rows, want_rows = norm(got), norm(want)
-    assert len(got_rows) == len(want_rows)
-
-    def numeric(rows):
-        out = []
-        for r in rows:
-            v = r[7]
-            try:
-                v = float(v)
-            except (TypeError, ValueError):
-                pass
-            out.append(r[:7] + (v,) + r[8:])
-        return sorted(out, key=repr)
-
-    assert numeric(got_rows) == numeric(want_rows)
+def test_records_land_as_they_were_sent(spark, tmp_path):
+    """Made-up records: unusual numbers, member order, nested members of the same name, new and missing fields."""
+    records = ['{"zeta":{"b":1.10,"a":[0.0,{"decimal":7}]},"decimal":0,"value":1e2,"note":"x, \\"y\\" \u00e9 1.50"}',
+               '{"decimal":null,"value":"n/a","flag":true}', '{"decimal":"2"}', '{}']
+    body = '[{"page":1,"pages":1,"total":4}, [' + " , ".join(records) + "]]"
+    at = dt.datetime(2024, 5, 6, 7, 8, 9, 123456, tzinfo=dt.timezone.utc)
+    rows = [(1, "f", "http://api.invalid/indicator/I1?page=1", 1, 9, at, 200, body),
+            (2, "f", "http://api.invalid/indicator/I1?page=1", 1, 9, at + dt.timedelta(1), 200, body),
+            (3, "g", "http://api.invalid/indicator/I1?page=1", 1, 9, at, 200, body + "]")]
+    pages = spark.createDataFrame(rows, f"response_id long, {RESPONSE_SCHEMA}")
+    back = ingest_pages(spark, pages, f"{tmp_path}/landing", f"{tmp_path}/incomplete").orderBy("record_no").collect()
+    assert [(r.record_no, r.decimal, r.value, r.value_text) for r in back] == [
+        (1, "0", 100.0, None), (2, None, None, "n/a"), (3, "2", None, None), (4, None, None, None)]
+    assert {(r.fetch_id, r.indicator_code, r.fetched_at.timestamp()) for r in back} == {("f", "I1", at.timestamp())}
+    assert [r.fetch_id for r in read_table(spark, f"{tmp_path}/incomplete").collect()] == ["g"]
+    lines = [r.line for r in read_lines(spark, f"{tmp_path}/landing").orderBy("line_no").collect()]
+    own = [line.split('"_record_no":')[1].split(",", 1)[1] for line in lines]
+    assert own == ['"zeta":{"b":1.10,"a":[0.0,{"decimal":7}]},"decimal":"0","value":1e2,"note":"x, \\"y\\" \u00e9 1.50"}',
+                   '"decimal":null,"value":"n/a","flag":true}', '"decimal":"2"}', '"decimal":null}']
+    fields = {(r.record_no, r.field): (r.text_value, r.number_value) for r in landed_fields(spark, f"{tmp_path}/landing").collect()}
+    assert fields[1, "zeta"] == ('{"b":1.10,"a":[0.0,{"decimal":7}]}', None) and fields[2, "flag"] == ("true", None)
+    assert fields[1, "value"] == (None, 100.0) and fields[2, "decimal"] == (None, None) and len(fields) == 9
+    assert len([r for r in landed_files(spark, f"{tmp_path}/landing").collect() if r.path.endswith(".txt")]) == 1
