@@ -48,16 +48,17 @@ def unpack(pages: DataFrame) -> DataFrame:
     ``indicator_code``.  A records element that is JSON null, a missing one, an error
     message instead of the array, and text that is not one JSON value all make the page unusable.
     """
-    parsed = pages.withColumn("_v", strict_json("body"))
-    records = F.try_variant_get(F.col("_v"), "$[1]", "array<variant>")
-    return parsed.select(
+    v = F.col("v")
+    # One element through a generator: no filter moves below it, so each body is parsed once.
+    parsed = pages.select(*pages.columns, F.explode(F.array(F.struct(strict_json("body").alias("v")))).alias("_body"))
+    unpacked = parsed.select(*pages.columns, "_body.v").select(
         *pages.columns,
         indicator_of(F.col("request_url")).alias("indicator_code"),
-        F.try_variant_get(F.col("_v"), "$[0].pages", "int").alias("pages_announced"),
-        F.try_variant_get(F.col("_v"), "$[0].total", "bigint").alias("total_announced"),
-        records.alias("records"),
-        ((F.col("http_status") == 200) & records.isNotNull()).alias("usable"),
-    )
+        F.try_variant_get(v, "$[0].pages", "int").alias("pages_announced"),
+        F.try_variant_get(v, "$[0].total", "bigint").alias("total_announced"),
+        F.try_variant_get(v, "$[1]", "array<variant>").alias("records"))
+    usable = (F.col("http_status") == 200) & F.col("records").isNotNull()
+    return unpacked.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
 def counted_pages(pages: DataFrame) -> DataFrame:
