@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from panelflow.operators.analytics import indicator_coverage, yearly_growth, yearly_ranking
 from panelflow.operators import refresh as r
+from panelflow.operators.joins import join_few
+from panelflow.plans.catalog import stacked
 from panelflow.plans.silver import clean_silver
 from panelflow.schemas import (
     COVERAGE_TABLE,
+    GOLD_ROW_SCHEMA,
     GOLD_RANKING_COLUMNS,
     GOLD_TARGETS,
     GROWTH_TABLE,
@@ -25,6 +28,8 @@ from panelflow.schemas import (
 )
 from panelflow.sinks.tables import append_table, register_table, replace_table
 from panelflow.sources.tables import read_input, read_table, table_exists
+from panelflow.streaming.silver import SilverTables, refine_silver
+
 
 def _coverage(silver: DataFrame) -> DataFrame:
     return indicator_coverage(clean_silver(silver))
@@ -130,6 +135,25 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, log_path: str, gold_roo
     return read_table(spark, log_path, REFRESH_LOG_SCHEMA).join(written.select(*keys), keys, "left_semi")
 
 
+def gold_with_marks(spark: SparkSession, gold_root: str, written: DataFrame) -> DataFrame:
+    """All rows of the gold tables in ``written`` (log rows), each with the silver mark logged there."""
+    marks = written.select("table_name", "silver_max_last_updated")
+    tables = {r["table_name"]: read_table(spark, gold_path(gold_root, r["table_name"])) for r in marks.collect()}
+    return join_few(stacked(tables, GOLD_ROW_SCHEMA, "table_name"), marks, ["table_name"])
+
+
+def rebuild_after_replay(spark: SparkSession, bronze: str, tables: SilverTables, log_path: str, gold_root: str) -> DataFrame:
+    """Replay silver and quarantine from ``bronze``, then rebuild and log every gold table.
+
+    ``tables`` must name a checkpoint that silver has never used.  The mark logged is that of the
+    replayed silver, even if the log holds later ones from the silver before.  Returns the rows of
+    the gold tables with that mark.
+    """
+    silver = refine_silver(spark, bronze, tables, replay=True)
+    written = refresh_gold(spark, silver, log_path, gold_root, force=True)
+    return gold_with_marks(spark, gold_root, written)
+
+
 def refresh_growth_incrementally(spark: SparkSession, silver: DataFrame, log_path: str, gold_root: str) -> DataFrame:
     """Recompute growth only for series touched since the last logged mark.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.operators.clean import clean_rows, trim_strings
+from panelflow.operators.clean import clean_rows, conform, trim_strings
 from panelflow.operators.merge import Guard, newer_fetch_guard, upsert
 from panelflow.operators.versions import latest_per_key
 from panelflow.plans.bronze import FLAGGED_BRONZE_SQL, SILVER_COLUMNS_SQL, VERSION_ORDER_DESC_SQL
@@ -13,8 +13,8 @@ from panelflow.operators.refresh import request_rows
 from panelflow.schemas import KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from panelflow.session import run_dir
 from panelflow.sinks.buckets import replace_all
-from panelflow.sinks.tables import append_table
-from panelflow.sources.tables import read_input, read_table
+from panelflow.sinks.tables import append_table, register_table
+from panelflow.sources.tables import read_input, read_table, table_path
 
 
 def silver_obs(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,24 +43,25 @@ def trim_string_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_reclean(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean silver in place: trim, keep one newest row per key, replace the table.
-
-    The cleaned rows are written as a new silver table and read back, and the gold
-    tables built from the old rows are marked for a forced refresh.
-    """
+    """Clean a stored silver table in place: trim, keep one newest row per key, replace the table."""
     root = run_dir(spark, "silver-reclean")
-    return reclean_table(spark, silver_obs(spark, folder), f"{root}/silver", f"{root}/refresh_requests")
+    name = f"{root.rsplit('/', 1)[-1].replace('-', '_')}.silver"
+    register_table(spark, name, table_path(folder, "silver_obs"))
+    return reclean_in_place(spark, name, f"{root}/silver", f"{root}/refresh_requests")
 
 
-def reclean_table(spark: SparkSession, silver: DataFrame, out: str, requests_path: str | None = None) -> DataFrame:
-    """Write the re-cleaned ``silver`` to ``out``, ask for a forced gold refresh, read back.
+def reclean_in_place(spark: SparkSession, name: str, path: str, requests_path: str | None = None) -> DataFrame:
+    """Replace table ``name`` with its re-cleaned rows, written to the new ``path``, and read it back.
 
-    ``out`` must differ from where ``silver`` is read; the new table then replaces it.
+    The table's entry moves to the finished rows in one step; its old data stays where it is.
+    Gold tables built from the old rows are marked for a forced refresh at ``requests_path``.
     """
-    replace_all(reclean(silver).select(*SILVER_COLUMNS), out)
+    spark.catalog.refreshTable(name)  # merges may have written to its files since it was last read
+    replace_all(reclean(conform(spark.table(name))), path)
+    register_table(spark, name, path)
     if requests_path:
         append_table(request_rows(spark, "silver re-clean"), requests_path)
-    return read_table(spark, out, SILVER_SCHEMA).select(*SILVER_COLUMNS)
+    return spark.table(name).select(*SILVER_COLUMNS)
 
 
 def silver_quality_audit(spark: SparkSession, folder: str) -> DataFrame:

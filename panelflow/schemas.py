@@ -53,6 +53,13 @@ GOLD_GROWTH_COLUMNS = (
     "year", "gdp_value", "prev_year_gdp", "yoy_growth_pct",
 )
 
+# The columns of both gold tables.
+GOLD_ROW_SCHEMA = T.StructType(SILVER_SCHEMA.fields[:7] + [
+    T.StructField("gdp_rank_in_year", T.IntegerType()),
+    T.StructField("prev_year_gdp", T.DoubleType()),
+    T.StructField("yoy_growth_pct", T.DoubleType()),
+])
+
 REFRESH_LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("last_refreshed_at", T.TimestampType()),

@@ -26,26 +26,33 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               merge_schema: bool = False) -> DataFrame:
-    """Read a Parquet table; with ``schema`` a missing table reads as empty."""
-    reader = spark.read.option("mergeSchema", str(merge_schema).lower())
-    if schema is not None:
-        reader = reader.schema(schema)
+def _missing(error: AnalysisException) -> bool:
+    """Whether nothing has been written at the path, as opposed to any other fault."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, nested: bool = False) -> DataFrame:
+    """Read a Parquet table; with ``schema`` a missing table reads as empty.
+
+    ``nested`` also finds files in subfolders, which are then no partitions.
+    """
+    reader = spark.read.option("recursiveFileLookup", str(nested).lower())
     try:
-        return reader.parquet(path)
-    except AnalysisException:
-        if schema is None:
+        return (reader if schema is None else reader.schema(schema)).parquet(path)
+    except AnalysisException as error:
+        if schema is None or not _missing(error):
             raise
         return spark.createDataFrame([], schema)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str, nested: bool = False) -> bool:
     """Whether a Parquet table has been written at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        read_table(spark, path, nested=nested)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return False
 
 
@@ -54,11 +61,11 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType | None = N
     """Read a Parquet table as a stream of the files appended to it.
 
     A table kept as a single file is streamed from its folder, filtered to that file.
-    The schema is taken from the table when not given.
+    The schema is taken from the table when not given.  Files in subfolders are found too.
     """
     if schema is None:
-        schema = spark.read.option("mergeSchema", "true").parquet(path).schema
-    reader = spark.readStream.schema(schema)
+        schema = spark.read.options(mergeSchema="true", recursiveFileLookup="true").parquet(path).schema
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_local(path) and os.path.isfile(path):

@@ -16,7 +16,7 @@ from panelflow.operators.refresh import log_row, needs_refresh
 from panelflow.operators.versions import latest_per_key
 from panelflow.schemas import KEY, REFRESH_LOG_SCHEMA
 from panelflow.sinks.tables import register_table
-from panelflow.streaming.bronze import load_bronze, read_bronze
+from panelflow.streaming.bronze import load_bronze
 from panelflow.streaming.silver import SilverTables, read_quarantine, refine_silver
 from tests import fixtures as fx
 
@@ -147,10 +147,9 @@ def test_streaming_scenarios(spark):
     assert silver_values(replayed) == expected_values()
 
     # An empty catalog over existing data: registering the tables keeps every row.
-    register_table(spark, "fixture_bronze.records", bronze)
-    register_table(spark, "fixture_bronze.records", bronze)
+    register_table(spark, "fixture_bronze.records", bronze, nested=True)
+    register_table(spark, "fixture_bronze.records", bronze, nested=True)
     assert spark.table("fixture_bronze.records").count() == 13
-    assert read_bronze(spark, bronze).count() == 13
 
 
 def test_failure_after_write_then_restart_adds_no_duplicates(spark):

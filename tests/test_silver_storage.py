@@ -9,10 +9,11 @@ import pytest
 
 from panelflow.functions.parse import iso_instant, json_members
 from panelflow.plans.pages import ingest_pages
-from panelflow.plans.silver import reclean_table
+from panelflow.plans.silver import reclean_in_place
 from panelflow.schemas import BRONZE_READ_SCHEMA
 from panelflow.session import DEFAULT_CONF
 from panelflow.sinks.buckets import read_buckets, touched_buckets
+from panelflow.sinks.tables import register_table, table_location
 from panelflow.sources.landing import read_lines
 from panelflow.streaming.silver import SilverTables, read_quarantine, read_silver, refine_batch
 
@@ -39,7 +40,10 @@ def test_stream_reclean_stream_replay(package_session, tmp_path):
     tables = SilverTables(f"{tmp_path}/silver", f"{tmp_path}/quarantine", f"{tmp_path}/one")
     refine_batch(bronze(spark, "0070", range(1990, 2000)).union(bronze(spark, "X", range(1990, 2000))), 0, tables)
     cleaned = SilverTables(f"{tmp_path}/cleaned", tables.quarantine, f"{tmp_path}/two")
-    reclean_table(spark, read_silver(spark, tables.silver), cleaned.silver)
+    register_table(spark, "storage_test.silver", tables.silver)
+    before = spark.table("storage_test.silver")
+    reclean_in_place(spark, "storage_test.silver", cleaned.silver)
+    assert table_location(spark, "storage_test.silver").endswith("/cleaned") and before.count() == 20
     refine_batch(bronze(spark, "0070", [2000]).union(bronze(spark, "X", ["bad"])), 1, cleaned)
     held = read_silver(spark, cleaned.silver)
     assert {r[0]: r[1] for r in held.groupBy("indicator_code").count().collect()} == {"0070": 11, "X": 10}
@@ -89,5 +93,6 @@ def test_every_source_field_is_landed(spark, tmp_path):
     pages = pages.selectExpr("*", "timestamp'2024-01-01' AS requested_at")
     assert ingest_pages(spark, pages, f"{tmp_path}/landing").count() == 3
     lines = [json.loads(r["line"]) for r in read_lines(spark, f"{tmp_path}/landing").orderBy("line_no").collect()]
-    assert [{k: v for k, v in x.items() if k[0] != "_"} for x in lines] == [record, {}, {**record, "value": "n/a"}]
+    assert [{k: v for k, v in x.items() if k[0] != "_"} for x in lines] == [
+        {"decimal": None, **x} for x in (record, {}, {**record, "value": "n/a"})]
     assert {(x["_batch_id"], x["_indicator"]) for x in lines} == {("f", "I")}
