@@ -57,7 +57,8 @@ def reclean_in_place(spark: SparkSession, name: str, path: str, requests_path: s
     Gold tables built from the old rows are marked for a forced refresh at ``requests_path``.
     """
     spark.catalog.refreshTable(name)  # merges may have written to its files since it was last read
-    replace_all(reclean(conform(spark.table(name))), path)
+    stored = conform(spark.table(name))
+    replace_all(reclean(stored), path, stored.count())
     register_table(spark, name, path)
     if requests_path:
         append_table(request_rows(spark, "silver re-clean"), requests_path)
@@ -106,7 +107,7 @@ def merge_into(spark: SparkSession, target: DataFrame, source: DataFrame, out: s
     """
     src = source.select(*SILVER_COLUMNS).persist()
     try:
-        replace_all(upsert(target.select(*SILVER_COLUMNS), src, KEY, guard), out)
+        replace_all(upsert(target.select(*SILVER_COLUMNS), src, KEY, guard), out, target.count() + src.count())
     finally:
         src.unpersist()
     return read_table(spark, out, SILVER_SCHEMA).select(*SILVER_COLUMNS)

@@ -13,7 +13,7 @@ from panelflow.operators.merge import upsert
 from panelflow.plans.history import change_feed, load_versions
 from panelflow.schemas import BRONZE_READ_SCHEMA, KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from panelflow.sinks.buckets import (
-    BUCKET, bucketed, put_staged, read_buckets, replace_all, replace_touched, staged, touched_buckets)
+    BUCKET, bucket_count, bucketed, buckets_for, put_staged, read_buckets, replace_all, replace_touched, staged, touched_buckets)
 from panelflow.sinks.tables import replace_partitions, replace_table
 from panelflow.sources.tables import read_table, stream_table, table_exists
 from panelflow.streaming import drain
@@ -79,10 +79,12 @@ def first_arrival_stream(spark: SparkSession, bronze: str, out: str, checkpoint:
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         found = first_arrivals(clean_rows(batch))
+        count = buckets_for(batch.count())
         if table_exists(session, out):
-            seen = read_buckets(session, out, FIRST_ARRIVAL_SCHEMA, touched_buckets(found)).select(*KEY)
+            count = bucket_count(session, out)
+            seen = read_buckets(session, out, FIRST_ARRIVAL_SCHEMA, touched_buckets(found, count)).select(*KEY)
             found = found.join(seen, list(KEY), "left_anti")
-        bucketed(found).write.mode("append").partitionBy(BUCKET).parquet(out)
+        bucketed(found, count).write.mode("append").partitionBy(BUCKET).parquet(out)
 
     _run(stream_table(spark, bronze, BRONZE_READ_SCHEMA, max_files_per_trigger=max_files_per_trigger), write, checkpoint)
     return read_table(spark, out, T.StructType.fromDDL(FIRST_ARRIVAL_SCHEMA)).select(*FIRST_ARRIVAL_COLUMNS)
@@ -113,7 +115,7 @@ def change_feed_stream(spark: SparkSession, bronze: str, feed: str, state: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         loads = load_versions(clean_rows(batch)).withColumn("_held", F.lit(False))
-        touched = touched_buckets(loads)
+        touched = touched_buckets(loads, bucket_count(session, state))
         image = f"{before}/{BATCH_COLUMN}={batch_id}"
         has_state = table_exists(session, state)
         if not table_exists(session, image):
@@ -130,7 +132,7 @@ def change_feed_stream(spark: SparkSession, bronze: str, feed: str, state: str,
             replace_partitions(emitted, feed, [BATCH_COLUMN])
             after = held_after(loads)
             if not has_state:
-                replace_all(after, state)
+                replace_all(after, state, batch.count())
             elif staged(session, work, batch_id):
                 put_staged(session, state, work, batch_id)
             else:

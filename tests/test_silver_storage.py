@@ -12,7 +12,7 @@ from panelflow.plans.pages import ingest_pages
 from panelflow.plans.silver import reclean_in_place
 from panelflow.schemas import BRONZE_READ_SCHEMA
 from panelflow.session import DEFAULT_CONF
-from panelflow.sinks.buckets import read_buckets, touched_buckets
+from panelflow.sinks.buckets import BUCKET_ROWS, bucket_count, bucketed, buckets_for, read_buckets, replace_all, touched_buckets
 from panelflow.sinks.tables import register_table, table_location
 from panelflow.sources.landing import read_lines
 from panelflow.streaming.silver import SilverTables, read_quarantine, read_silver, refine_batch
@@ -71,11 +71,24 @@ def test_merge_reads_touched_buckets_only(spark, tmp_path):
     tables = SilverTables(f"{tmp_path}/silver", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint")
     refine_batch(bronze(spark, "X", [1990]).union(bronze(spark, "Y", [1990])), 0, tables)
     one = read_silver(spark, tables.silver).where("indicator_code = 'X'")
-    found = read_buckets(spark, tables.silver, one.schema, touched_buckets(one))
+    found = read_buckets(spark, tables.silver, one.schema, touched_buckets(one, bucket_count(spark, tables.silver)))
     assert re.search(r"PartitionFilters: \[[^\]]*_bucket", found._jdf.queryExecution().toString())
     assert [r["indicator_code"] for r in found.collect()] == ["X"]
 
 
+def test_buckets_follow_the_rows(spark, tmp_path):
+    tables = SilverTables(f"{tmp_path}/silver", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint")
+    refine_batch(bronze(spark, "X", [1990]), 0, tables)
+    one = read_silver(spark, tables.silver)
+    assert bucket_count(spark, tables.silver) == 64
+    many = buckets_for(300 * BUCKET_ROWS)
+    assert many == 300 and bucketed(one, many).rdd.getNumPartitions() == 2400
+    replace_all(one, f"{tmp_path}/large", 70 * BUCKET_ROWS)
+    large = SilverTables(f"{tmp_path}/large", f"{tmp_path}/quarantine", f"{tmp_path}/other")
+    refine_batch(bronze(spark, "X", [1991]).union(bronze(spark, "Y", [1991])), 0, large)  # merges keep its layout
+    assert bucket_count(spark, large.silver) == 70 and read_silver(spark, large.silver).count() == 3
+
+
 def test_strict_parsing(spark):
     stamps = {"2024-01-02T03:04:05+00:00": True, "2024-01-02T03:04:05.5Z": True, "T12:30:00+00:00": False, "2024": False, "2024-01-02": False, "2024-01-02T03:04:05": False}
     rows = spark.createDataFrame([(s,) for s in stamps], "s string").select("s", iso_instant("s").isNotNull()).collect()
