@@ -11,7 +11,7 @@ from panelflow.session import run_dir
 from panelflow.sinks.tables import replace_table
 from panelflow.sources.landing import land_lines, read_record_lines
 from panelflow.sources.pages import (
-    due_requests, explode_records, fetch_audit, record_columns, record_texts, retry_duplicates)
+    Source, due_requests, explode_records, fetch_audit, fetch_pages, record_columns, record_texts, retry_duplicates)
 from panelflow.sources.tables import read_input
 
 # Stamps put on every landed record: the source tag of the API.
@@ -86,6 +86,19 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, landing: str, incomplete
     return landed_records(spark, landing)
 
 
+def fetch_and_land(spark: SparkSession, requests: DataFrame, source: Source, root: str, attempts: int = 3,
+                   incomplete: str = "raise") -> DataFrame:
+    """Fetch every page that ``requests`` lead to, and land the records of complete fetches under ``root``.
+
+    Nothing of a fetch that stays incomplete lands; it is listed with its failing pages in the
+    table ``given_up``, or ends the run (see :func:`panelflow.sources.pages.fetch_pages`).
+    Returns the landed records.
+    """
+    complete, given_up = fetch_pages(requests, f"{root}/responses", source, attempts, incomplete)
+    replace_table(given_up, f"{root}/given_up")
+    return ingest_pages(spark, complete, f"{root}/landing")
+
+
 def page_fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per fetch: pages and records announced versus usable and received."""
     return fetch_audit(api_pages(spark, folder))
