@@ -7,7 +7,7 @@ A *fetch version* of a key is the first row, by the version order, that one fetc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions.order import version_order
@@ -164,16 +164,20 @@ def merge_regressions(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("newest_value").eqNullSafe(F.col("merged_value"))).alias("same_value"))
 
 
-def load_versions(clean: DataFrame) -> DataFrame:
-    """One row per (key, load): the load's first clean row for the key by version order."""
+def load_versions(clean: DataFrame, *more: Column) -> DataFrame:
+    """One row per (key, load): the load's first clean row for the key by version order.
+
+    ``more`` are further aggregates over the load's rows.
+    """
     group = (*KEY, "ingestion_timestamp")
     rest = [c for c in SILVER_COLUMNS if c not in group]
     packed = F.struct(version_order().alias("o"), F.struct(*[F.col(c) for c in rest]).alias("r"))
-    agg = clean.groupBy(*group).agg(F.max(packed).alias("_pick"))
-    return agg.select(*[F.col(c) if c in group else F.col(f"_pick.r.{c}").alias(c) for c in SILVER_COLUMNS])
+    agg = clean.groupBy(*group).agg(F.max(packed).alias("_pick"), *more)
+    return agg.select(*[F.col(c) if c in group else F.col(f"_pick.r.{c}").alias(c) for c in SILVER_COLUMNS],
+                      *agg.columns[len(group) + 1:])
 
 
-def change_feed(loads: DataFrame, held: str | None = None) -> DataFrame:
+def change_feed(loads: DataFrame, held: str | None = None, again: str | None = None) -> DataFrame:
     """Inserts and value changes from applying loads in load order with the fetch guard.
 
     Under the guard "replace when the source fetch is not older", the row held after a
@@ -182,7 +186,8 @@ def change_feed(loads: DataFrame, held: str | None = None) -> DataFrame:
     sequence of merges; a load emits a row when its version is the one held afterwards
     and its value differs from the one held before.  Rows flagged by the boolean column
     ``held`` are the rows a key already holds: they seed the sequence and are never
-    emitted themselves.
+    emitted themselves.  Rows flagged by ``again`` replace what was emitted for their load
+    before; without a change they are emitted with NULL as their ``change``.
     """
     rank = F.struct(F.col("_at").alias("at"), F.col("ingestion_timestamp").alias("loaded"),
                     F.col("gdp_value").alias("value"))
@@ -197,10 +202,11 @@ def change_feed(loads: DataFrame, held: str | None = None) -> DataFrame:
     keep = won & (insert | update)
     if held is not None:
         keep = keep & ~F.col(held)
-    emitted = seq.filter(keep)
+    emitted = seq.withColumn("_keep", F.coalesce(keep, F.lit(False)))
+    emitted = emitted.filter(F.col("_keep") if again is None else F.col("_keep") | F.col(again))
     return emitted.select(
         *KEY, F.col("ingestion_timestamp").alias("loaded_at"),
-        F.when(insert, F.lit("insert")).otherwise(F.lit("update")).alias("change"),
+        F.when(F.col("_keep"), F.when(insert, F.lit("insert")).otherwise(F.lit("update"))).alias("change"),
         F.col("_before.value").alias("old_value"), F.col("gdp_value").alias("new_value"), "_batch_id")
 
 

@@ -10,6 +10,7 @@ import pytest
 from panelflow.operators.clean import clean_rows
 from panelflow.operators.refresh import log_row
 from panelflow.operators.versions import latest_per_key
+from panelflow.plans.history import change_feed, load_versions
 from panelflow.plans.refresh import rebuild_after_replay
 from panelflow.plans.silver import reclean_in_place
 from panelflow.schemas import GROWTH_TABLE, KEY, SILVER_COLUMNS
@@ -17,6 +18,7 @@ from panelflow.sinks.tables import append_table, register_table, table_location
 from panelflow.sources.landing import read_lines
 from panelflow.sources.tables import read_table
 from panelflow.streaming.bronze import load_bronze
+from panelflow.streaming.monitors import change_feed_stream
 from panelflow.streaming.silver import SilverTables, read_silver, refine_silver, withdraw_fetch
 from tests import fixtures as fx
 
@@ -135,3 +137,20 @@ def test_only_a_missing_table_reads_as_empty(spark, tmp_path):
     (tmp_path / "torn/part.parquet").write_bytes(b"PAR1 cut off")
     with pytest.raises(Exception):
         read_table(spark, f"{tmp_path}/torn").count()
+
+
+@pytest.mark.parametrize("cut", [1, 3, 6])
+def test_a_load_in_two_parts_has_one_change_per_key(spark, tmp_path, cut):
+    """Each load brings some keys twice; its parts arrive in micro-batches of their own."""
+    every = []
+    for i, batch in enumerate("CAB"):
+        at = dt.datetime(2024, 3, 1 + i, tzinfo=fx.UTC)
+        first = fx.bronze_rows(batch, at)
+        again = [r[:8] + (value,) + r[9:] for r, value in zip(first, ("70", "999", "125", "n/a", None, "1"))]
+        load = first + again
+        every += load
+        for part in (load[:cut], load[cut:]):
+            append_table(spark.createDataFrame(part, fx.BRONZE_DDL).coalesce(1), f"{tmp_path}/bronze")
+    want = change_feed(load_versions(clean_rows(spark.createDataFrame(every, fx.BRONZE_DDL)))).collect()
+    found = change_feed_stream(spark, f"{tmp_path}/bronze", f"{tmp_path}/feed", f"{tmp_path}/held", f"{tmp_path}/cp", 1).collect()
+    assert sorted(map(str, found)) == sorted(map(str, want)) and len(found) > 10
