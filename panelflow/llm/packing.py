@@ -131,7 +131,8 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, window: int = 1024,
         made = pd.DataFrame(rows, columns=[x.split()[0] for x in PIECES.split(", ")])
         return made.astype({"doc_id": "Int64"})
 
-    dealt = tokenize(docs, vocabulary, end_id, groups).repartition(groups, "part")
+    # A task for each group; sorted, so that one that runs again numbers its windows alike.
+    dealt = tokenize(docs, vocabulary, end_id, groups).repartitionById(groups, "part").sortWithinPartitions("doc_id", "ids")
     return dealt.select("doc_id", "ids").mapInPandas(place, PIECES)
 
 

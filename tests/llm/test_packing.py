@@ -66,3 +66,12 @@ def test_no_rows(spark):
 def test_little_padding(spark, medium):
     found = packed_documents(spark, medium).toPandas()
     assert found["length"].sum() > 0.99 * 1024 * found["sequence_id"].nunique()
+
+
+def test_each_task_packs_one_group_in_a_stable_order(spark):
+    docs = spark.createDataFrame([(i, "word " * (i % 40 * 60)) for i in range(400)], "doc_id long, text string").repartition(1)
+    pieces = pack(docs, vocabulary_path("byte_bpe_50k.tiktoken"), end_id=0, group_documents=50)
+    tasks = pieces.selectExpr("spark_partition_id() AS task", "doc_id").distinct().groupBy("task").count().collect()
+    assert [r["count"] for r in tasks] == [50] * 8
+    full = pieces.where("length = 1024 AND sequence_id < 1099511627776").orderBy("sequence_id").collect()
+    assert [r["doc_id"] for r in full] == sorted(r["doc_id"] for r in full) and len({r["doc_id"] for r in full}) > 10
