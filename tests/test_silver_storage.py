@@ -15,7 +15,7 @@ from panelflow.session import DEFAULT_CONF
 from panelflow.sinks.buckets import BUCKET_ROWS, bucket_count, bucketed, buckets_for, read_buckets, replace_all, touched_buckets
 from panelflow.sinks.tables import register_table, table_location
 from panelflow.sources.landing import read_lines
-from panelflow.streaming.silver import SilverTables, read_quarantine, read_silver, refine_batch
+from panelflow.streaming.silver import SilverTables, read_quarantine, read_silver, refine_batch, refine_silver
 
 
 @pytest.fixture
@@ -67,6 +67,45 @@ def test_merge_stopped_between_old_and_new_rows(spark, tmp_path, monkeypatch):
     assert read_silver(spark, tables.silver).count() == 11
 
 
+def test_many_micro_batches_need_few_merges(spark, tmp_path, monkeypatch):
+    import panelflow.streaming.silver as job
+    merges = []
+    merge = job.merge_batch
+    monkeypatch.setattr(job, "merge_batch", lambda *a, **k: (merges.append(1), merge(*a, **k)))
+    tables = SilverTables(f"{tmp_path}/silver", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint")
+    for year in range(2000, 2007):
+        bronze(spark, "X", [year, "bad"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/bronze")
+    with pytest.raises(Exception, match="stopped after writing micro-batch 4"):
+        refine_silver(spark, f"{tmp_path}/bronze", tables, max_files_per_trigger=1, fail_after_batch=4)
+    assert len(merges) == 3  # the fifth micro-batch waits
+    held = refine_silver(spark, f"{tmp_path}/bronze", tables, max_files_per_trigger=1)
+    assert sorted(r["year"] for r in held.collect()) == list(range(2000, 2007))
+    assert read_quarantine(spark, tables.quarantine).count() == 7
+    assert len(merges) == 6  # the fifth and sixth merge at once, the last at the end of the run
+    assert refine_silver(spark, f"{tmp_path}/bronze", tables, max_files_per_trigger=1).count() == 7
+    assert len(merges) == 6
+
+
+def test_last_merge_of_a_run_stopped_between_old_and_new_rows(spark, tmp_path, monkeypatch):
+    tables = SilverTables(f"{tmp_path}/silver", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint")
+    for year in (2000, 2001, 2002):
+        bronze(spark, "X", [year]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/bronze")
+
+    def stop(spark, path, work, batch_id):
+        if work.endswith("/waiting/merge"):
+            spark.range(0).write.mode("overwrite").parquet(path)  # the old rows are gone, the new ones not there
+            raise RuntimeError("stopped")
+        put(spark, path, work, batch_id)
+
+    import panelflow.sinks.buckets as buckets
+    put = buckets.put_staged
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(buckets, "put_staged", stop)
+        refine_silver(spark, f"{tmp_path}/bronze", tables, max_files_per_trigger=1)
+    held = refine_silver(spark, f"{tmp_path}/bronze", tables, max_files_per_trigger=1)
+    assert sorted(r["year"] for r in held.collect()) == [2000, 2001, 2002]
+
+
 def test_merge_reads_touched_buckets_only(spark, tmp_path):
     tables = SilverTables(f"{tmp_path}/silver", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint")
     refine_batch(bronze(spark, "X", [1990]).union(bronze(spark, "Y", [1990])), 0, tables)
